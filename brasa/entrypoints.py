@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brasa.plans import finance, marketing
+from brasa.plans import finance, hierarchy, marketing, people_gold, people_silver, quality
 from brasa.session import configure
 from brasa.operators.contracts import Contract
 from brasa.sources.lake import lake_for
@@ -184,3 +184,166 @@ def marketing_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(
         [(r.product, int(r.rows), bool(r.published)) for r in results], "produto string, linhas bigint, publicado boolean"
     )
+
+
+# ---------------------------------------------------------------- people
+
+
+def _people_raw(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    _session(spark)
+    return {name: read_table(spark, source_dir, name) for name in people_silver.PEOPLE_TABLE_NAMES.values()}
+
+
+def validated_people(spark: SparkSession, source_dir: str) -> people_silver.PeopleSilver:
+    """The five validated people tables, parents first."""
+    return people_silver.validate_people(_people_raw(spark, source_dir))
+
+
+def hr_value_typing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The employee table with its raw text typed."""
+    _session(spark)
+    return people_silver.hr_value_typing(read_table(spark, source_dir, "hr_employee"))
+
+
+def silver_site(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validated sites with reasons for rejected rows."""
+    _session(spark)
+    return people_silver.validate_site(read_table(spark, source_dir, "hr_site"))
+
+
+def silver_role(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validated job roles with reasons for rejected rows."""
+    _session(spark)
+    return people_silver.validate_role(read_table(spark, source_dir, "hr_role"))
+
+
+def silver_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validated departments (a department of a rejected site is rejected)."""
+    return validated_people(spark, source_dir).department
+
+
+def silver_employee(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validated employees with all reasons for rejected rows."""
+    return validated_people(spark, source_dir).employee
+
+
+def silver_absence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validated absences with inclusive day counts."""
+    return validated_people(spark, source_dir).absence
+
+
+def _valid(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    people = validated_people(spark, source_dir)
+    return {name: people_silver.valid_rows(df) for name, df in people.by_name().items()}
+
+
+def dim_date(spark: SparkSession, source_dir: str, as_of: dt.date = REPORTING_AS_OF) -> DataFrame:
+    """Day calendar of whole years covering the people dates and the as-of year."""
+    v = _valid(spark, source_dir)
+    return people_gold.dim_date(v["colaborador"], v["ausencia"], as_of)
+
+
+def dim_site(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Site dimension."""
+    return people_gold.dim_site(_valid(spark, source_dir)["unidade_restaurante"])
+
+
+def dim_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Department dimension with its site's name, city and state."""
+    v = _valid(spark, source_dir)
+    return people_gold.dim_department(v["departamento"], v["unidade_restaurante"])
+
+
+def dim_role(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Job role dimension."""
+    return people_gold.dim_role(_valid(spark, source_dir)["cargo"])
+
+
+def dim_employee(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Employee dimension with names of role, department and manager, masked documents."""
+    v = _valid(spark, source_dir)
+    return people_gold.dim_employee(v["colaborador"], v["cargo"], v["departamento"])
+
+
+def fact_workforce_monthly(spark: SparkSession, source_dir: str, as_of: dt.date = REPORTING_AS_OF) -> DataFrame:
+    """Monthly workforce snapshot."""
+    return people_gold.fact_workforce_monthly(_valid(spark, source_dir)["colaborador"], as_of)
+
+
+def fact_absence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Absence fact."""
+    v = _valid(spark, source_dir)
+    return people_gold.fact_absence(v["ausencia"], v["colaborador"])
+
+
+def _context(v: dict[str, DataFrame]) -> DataFrame:
+    return people_gold.employee_context(v["colaborador"], v["cargo"], v["departamento"], v["unidade_restaurante"])
+
+
+def headcount_monthly(spark: SparkSession, source_dir: str, as_of: dt.date = REPORTING_AS_OF) -> DataFrame:
+    """Monthly headcount and salary by site, department, role and status."""
+    return people_gold.headcount_monthly(_context(_valid(spark, source_dir)), as_of)
+
+
+def personnel_cost(spark: SparkSession, source_dir: str, as_of: dt.date = REPORTING_AS_OF) -> DataFrame:
+    """Estimated monthly personnel cost by site, department and role."""
+    return people_gold.personnel_cost(_context(_valid(spark, source_dir)), as_of)
+
+
+def turnover_monthly(spark: SparkSession, source_dir: str, as_of: dt.date = REPORTING_AS_OF) -> DataFrame:
+    """Monthly turnover by site and department."""
+    context = _context(_valid(spark, source_dir))
+    return people_gold.turnover_monthly(people_gold.headcount_monthly(context, as_of), context)
+
+
+def absenteeism_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly absences by start month, site, department and type."""
+    v = _valid(spark, source_dir)
+    return people_gold.absenteeism_monthly(people_gold.fact_absence(v["ausencia"], v["colaborador"]), _context(v))
+
+
+def executive_panel(spark: SparkSession, source_dir: str, as_of: dt.date = REPORTING_AS_OF) -> DataFrame:
+    """Monthly people dashboard."""
+    v = _valid(spark, source_dir)
+    context = _context(v)
+    headcount = people_gold.headcount_monthly(context, as_of)
+    return people_gold.executive_panel(
+        headcount,
+        people_gold.turnover_monthly(headcount, context),
+        people_gold.absenteeism_monthly(people_gold.fact_absence(v["ausencia"], v["colaborador"]), context),
+    )
+
+
+def manager_chain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top manager and depth of every valid employee's management chain."""
+    return hierarchy.manager_chain(_valid(spark, source_dir)["colaborador"])
+
+
+def layer_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of each people table in bronze, silver and quarantine."""
+    return quality.layer_counts(validated_people(spark, source_dir))
+
+
+def duplicate_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated ids per silver people table."""
+    return quality.duplicate_audit(validated_people(spark, source_dir))
+
+
+def fk_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orphan rows per people foreign key."""
+    return quality.fk_audit(validated_people(spark, source_dir))
+
+
+def null_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULLs per required column of the silver people tables."""
+    return quality.null_audit(validated_people(spark, source_dir))
+
+
+def quarantine_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantined rows per table and reason."""
+    return quality.quarantine_reasons(validated_people(spark, source_dir))
+
+
+def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The combined people data-quality report."""
+    return quality.quality_report(validated_people(spark, source_dir), run_time())

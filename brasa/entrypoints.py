@@ -8,15 +8,21 @@ date, preview size, reader role) have the documented defaults below and can be g
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from brasa.plans import finance, hierarchy, marketing, people_gold, people_silver, quality
+from brasa.plans import finance, hierarchy, marketing, people_gold, people_jobs, people_silver, privacy, quality
+from brasa.sources import landing
+from brasa.sources.tables import ALL_TABLES, MARKETING_TABLES
 from brasa.session import configure
 from brasa.operators.contracts import Contract
 from brasa.sources.lake import lake_for
 from brasa.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 # The close of the reporting period covered by the landed data; people indicators run "as of" it.
 REPORTING_AS_OF = dt.date(2025, 12, 31)
 
@@ -32,11 +38,10 @@ def _session(spark: SparkSession) -> SparkSession:
 
 def read_published(spark: SparkSession, path: str, contract: Contract) -> DataFrame:
     """The published table at `path`, or an empty table of the contract's shape if none was ever published."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if fs.exists(jvm_path):
+    try:
         return spark.read.parquet(path)
-    return spark.createDataFrame([], contract.schema())
+    except AnalysisException:
+        return spark.createDataFrame([], contract.schema())
 
 
 # ---------------------------------------------------------------- finance
@@ -347,3 +352,89 @@ def quarantine_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The combined people data-quality report."""
     return quality.quality_report(validated_people(spark, source_dir), run_time())
+
+
+def people_silver_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whole validation job: bronze with lineage, then silver and quarantine, parents first."""
+    counts = people_jobs.people_silver_refresh(_people_raw(spark, source_dir), lake_for(spark), run_time())
+    return spark.createDataFrame(
+        [(c.table, int(c.valid), int(c.quarantined)) for c in counts], "tabela string, validos bigint, quarentena bigint"
+    )
+
+
+def people_star_refresh(spark: SparkSession, source_dir: str, as_of: dt.date = REPORTING_AS_OF) -> DataFrame:
+    """Validation, then the people dimensions and facts written to gold; one row per written table."""
+    people_silver_refresh(spark, source_dir)
+    written = people_jobs.people_star_refresh(spark, lake_for(spark), as_of)
+    return spark.createDataFrame([(n, int(c)) for n, c in written], "tabela string, linhas bigint")
+
+
+def people_kpi_refresh(spark: SparkSession, source_dir: str, as_of: dt.date = REPORTING_AS_OF) -> DataFrame:
+    """Validation, star schema and the gated indicators; returns the published executive panel."""
+    people_star_refresh(spark, source_dir, as_of)
+    lake = lake_for(spark)
+    people_jobs.people_kpi_refresh(spark, lake)
+    return read_published(spark, lake.path("gold", "executive_panel"), people_gold.PANEL_CONTRACT)
+
+
+# ---------------------------------------------------------------- privacy
+
+
+def staff_tax_id_masking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Finance-style tax-id treatment of the employee table."""
+    _session(spark)
+    return privacy.staff_tax_id_masking(read_table(spark, source_dir, "hr_employee"))
+
+
+# ---------------------------------------------------------------- landing and copies
+
+
+def raw_landing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land all source tables unchanged with a plain copy; rows written per table."""
+    _session(spark)
+    results = landing.raw_landing({n: read_table(spark, source_dir, n) for n in ALL_TABLES}, lake_for(spark))
+    return spark.createDataFrame(
+        [(r.table, int(r.rows), int(r.copy_rows)) for r in results], "tabela string, linhas bigint, linhas_copia bigint"
+    )
+
+
+def lineage_landing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The employee table landed with row hash, load time, source and layer."""
+    _session(spark)
+    lake = lake_for(spark)
+    landed = people_silver.lineage_landing(read_table(spark, source_dir, "hr_employee"), "colaborador", run_time())
+    rows = landing.write_counted(landed, lake.path("bronze", "colaborador"))
+    log.info("landed colaborador: %s rows", rows)
+    return spark.read.parquet(lake.path("bronze", "colaborador"))
+
+
+def portable_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The campaign table exported as all-text columns under portable names."""
+    _session(spark)
+    return landing.portable_export(read_table(spark, source_dir, "crm_campaign"), lake_for(spark).path("export", "crm_campaign"))
+
+
+SYNC_TABLES = ["fin_cash_flow"] + MARKETING_TABLES
+
+
+def snapshot_copy_sync(spark: SparkSession, source_dir: str, codec: str = "snappy") -> DataFrame:
+    """Compressed copies of the finance and marketing tables, reconciled with their sources."""
+    _session(spark)
+    results = landing.snapshot_copy_sync(
+        {n: read_table(spark, source_dir, n) for n in SYNC_TABLES}, lake_for(spark).path("copies", ""), codec, run_time()
+    )
+    return spark.createDataFrame(
+        [(r.table, r.codec, int(r.source_rows), int(r.copy_rows), r.status) for r in results],
+        "tabela string, codec string, linhas_origem bigint, linhas_copia bigint, status string",
+    )
+
+
+FOOTPRINT_TABLES = ["fin_cash_flow", "crm_interaction", "crm_customer"]
+
+
+def storage_footprint(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bytes of the raw layer and of its copy for the largest tables, after landing them."""
+    _session(spark)
+    lake = lake_for(spark)
+    landing.raw_landing({n: read_table(spark, source_dir, n) for n in FOOTPRINT_TABLES}, lake)
+    return landing.storage_footprint(spark, lake, FOOTPRINT_TABLES)

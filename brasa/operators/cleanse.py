@@ -75,14 +75,19 @@ def _ok_column(name: str) -> str:
 
 
 def strict_clean(
-    df: DataFrame, spec: ColumnSpec, run_ts: dt.datetime, extra_checks: dict[str, Column] | None = None
+    df: DataFrame,
+    spec: ColumnSpec,
+    run_ts: dt.datetime | None,
+    extra_checks: dict[str, Column] | None = None,
+    deduplicate: bool = True,
 ) -> DataFrame:
     """Drop repeats, rows with any NULL, and rows whose listed columns fail to parse.
 
     A number fails when it is negative, a slug when it is a placeholder token ('' passes).
-    `extra_checks` are further named predicates over the parsed row that must hold.
+    `extra_checks` are further named predicates over the parsed row that must hold.  A stream that
+    de-duplicates on its own passes `deduplicate=False`; `run_ts=None` adds no load time.
     """
-    base = dedup_exact(df).na.drop(how="any")
+    base = (dedup_exact(df) if deduplicate else df).na.drop(how="any")
     cols, oks = [], []
     for name in base.columns:
         value = spec.parsed(name)
@@ -105,7 +110,7 @@ def strict_clean(
     for check in (extra_checks or {}).values():
         cond = cond & check
     out = parsed.filter(cond).select(*base.columns)
-    return stamp(out, run_ts)
+    return out if run_ts is None else stamp(out, run_ts)
 
 
 def lenient_clean(df: DataFrame, spec: ColumnSpec, run_ts: dt.datetime, null_negatives: bool = False) -> DataFrame:

@@ -73,8 +73,8 @@ def silver_lead(raw: DataFrame, run_ts: dt.datetime) -> DataFrame:
     return strict_clean(raw, spec, run_ts)
 
 
-def silver_interaction(raw: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """Interactions with a parsed event time and slugged type and channel, synonyms merged."""
+def silver_interaction_spec() -> tuple[ColumnSpec, dict]:
+    """Parsing of interactions, shared by the batch job and the stream."""
     spec = ColumnSpec(
         timestamps=("data_hora",),
         slugs=("tipo", "canal"),
@@ -83,7 +83,13 @@ def silver_interaction(raw: DataFrame, run_ts: dt.datetime) -> DataFrame:
             "canal": _remap(slugify("canal"), INTERACTION_CHANNEL_SYNONYMS),
         },
     )
-    return strict_clean(raw, spec, run_ts)
+    return spec, {}
+
+
+def silver_interaction(raw: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Interactions with a parsed event time and slugged type and channel, synonyms merged."""
+    spec, checks = silver_interaction_spec()
+    return strict_clean(raw, spec, run_ts, checks)
 
 
 def silver_campaign(raw: DataFrame, run_ts: dt.datetime) -> DataFrame:

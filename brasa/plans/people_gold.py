@@ -200,7 +200,11 @@ def _salary_mean(total: F.Column, count: F.Column) -> F.Column:
 
 def headcount_monthly(context: DataFrame, as_of: dt.date) -> DataFrame:
     """Employee-months by month, site, department, role and current status, with salary totals."""
-    months = employee_months(context, as_of)
+    return headcount_from_months(employee_months(context, as_of))
+
+
+def headcount_from_months(months: DataFrame) -> DataFrame:
+    """Headcount from employee-month rows carrying names, current status and the decimal salary."""
     g = months.groupBy("ano_mes", "nome_unidade", "nome_departamento", "nome_cargo", "status").agg(
         F.count(F.lit(1)).alias("headcount"),
         F.sum("salario_atual").alias("__total"),
@@ -215,7 +219,11 @@ def headcount_monthly(context: DataFrame, as_of: dt.date) -> DataFrame:
 
 def personnel_cost(context: DataFrame, as_of: dt.date) -> DataFrame:
     """Estimated monthly cost by site, department and role: employee-months and current salaries."""
-    months = employee_months(context, as_of)
+    return cost_from_months(employee_months(context, as_of))
+
+
+def cost_from_months(months: DataFrame) -> DataFrame:
+    """Personnel cost from employee-month rows carrying names and the decimal salary."""
     g = months.groupBy("ano_mes", "nome_unidade", "nome_departamento", "nome_cargo").agg(
         F.count(F.lit(1)).alias("headcount"),
         F.sum("salario_atual").alias("__total"),
@@ -228,6 +236,33 @@ def personnel_cost(context: DataFrame, as_of: dt.date) -> DataFrame:
     )
 
 
+def context_from_dimensions(dim_emp: DataFrame, dim_dept: DataFrame, dim_role_: DataFrame) -> DataFrame:
+    """The employee context rebuilt from published dimensions (current names, status and dates)."""
+    depts = dim_dept.select("departamento_id", "nome_unidade", "nome_departamento")
+    roles = dim_role_.select("cargo_id", "nome_cargo")
+    return (
+        dim_emp.select(
+            F.col("colaborador_id").alias("id"), "status", "departamento_id", "cargo_id", "data_admissao", "data_desligamento"
+        )
+        .join(depts, "departamento_id", "left")
+        .join(roles, "cargo_id", "left")
+    )
+
+
+def months_from_fact(fact: DataFrame, context: DataFrame) -> DataFrame:
+    """Employee-month rows of the published workforce fact with the employee's current names.
+
+    The fact's double salary converts back to the exact two-place decimal it was made from.
+    """
+    emp = context.select(
+        surrogate_key("colaborador", "id").alias("colaborador_sk"), "nome_unidade", "nome_departamento", "nome_cargo", "status"
+    )
+    return fact.join(emp, "colaborador_sk", "left").select(
+        "ano_mes", "nome_unidade", "nome_departamento", "nome_cargo", "status",
+        F.col("salario_atual").cast("decimal(10,2)").alias("salario_atual"),
+    )
+
+
 TURNOVER_KEYS = ["ano_mes", "nome_unidade", "nome_departamento"]
 
 

@@ -88,7 +88,7 @@ def erase_subjects(spark: SparkSession, root: str, erase_ids: DataFrame, key: st
             spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
             data_cols = ", ".join(f"`{c}`" for c in versions.columns if c != "snapshot_id")
             empty_view = f"{table}_empty"
-            versions.drop("snapshot_id").limit(0).createOrReplaceTempView(empty_view)
+            spark.createDataFrame([], versions.drop("snapshot_id").schema).createOrReplaceTempView(empty_view)
             for v in emptied:
                 spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (snapshot_id={int(v)}) SELECT {data_cols} FROM {empty_view}")
         finally:

@@ -199,9 +199,9 @@ def _people_raw(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, source_dir, name) for name in people_silver.PEOPLE_TABLE_NAMES.values()}
 
 
-def validated_people(spark: SparkSession, source_dir: str) -> people_silver.PeopleSilver:
-    """The five validated people tables, parents first."""
-    return people_silver.validate_people(_people_raw(spark, source_dir))
+def validated_people(spark: SparkSession, source_dir: str, materialize: bool = True) -> people_silver.PeopleSilver:
+    """The five validated people tables, parents first, each computed once into the shared folder."""
+    return people_silver.validate_people(_people_raw(spark, source_dir), materialize)
 
 
 def hr_value_typing(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -235,13 +235,21 @@ class PeopleSilver:
         }
 
 
-def validate_people(raw: dict[str, DataFrame]) -> PeopleSilver:
-    """Validate the five tables in dependency order, each against its parents' valid rows."""
-    site = validate_site(raw["hr_site"])
-    role = validate_role(raw["hr_role"])
-    department = validate_department(raw["hr_department"], valid_rows(site))
-    employee = validate_employee(raw["hr_employee"], valid_rows(role), valid_rows(department))
-    absence = validate_absence(raw["hr_absence"], valid_rows(employee))
+def validate_people(raw: dict[str, DataFrame], materialize: bool = False) -> PeopleSilver:
+    """Validate the five tables in dependency order, each against its parents' valid rows.
+
+    With `materialize`, each validated table is checkpointed to the shared folder before its children
+    use it: every table is computed once, and the plans built on top of it stay shallow.
+    """
+
+    def done(df: DataFrame) -> DataFrame:
+        return df.checkpoint(eager=True) if materialize else df
+
+    site = done(validate_site(raw["hr_site"]))
+    role = done(validate_role(raw["hr_role"]))
+    department = done(validate_department(raw["hr_department"], valid_rows(site)))
+    employee = done(validate_employee(raw["hr_employee"], valid_rows(role), valid_rows(department)))
+    absence = done(validate_absence(raw["hr_absence"], valid_rows(employee)))
     return PeopleSilver(site, role, department, employee, absence)
 
 

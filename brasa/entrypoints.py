@@ -200,7 +200,8 @@ def _people_raw(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 
 def validated_people(spark: SparkSession, source_dir: str, materialize: bool = True) -> people_silver.PeopleSilver:
-    """The five validated people tables, parents first, each computed once into the shared folder."""
+    """The validated people tables, parents first; with `materialize` each is computed once into the
+    shared folder (for jobs that read several of them)."""
     return people_silver.validate_people(_people_raw(spark, source_dir), materialize)
 
 
@@ -224,22 +225,22 @@ def silver_role(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def silver_department(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validated departments (a department of a rejected site is rejected)."""
-    return validated_people(spark, source_dir).department
+    return validated_people(spark, source_dir, materialize=False).department
 
 
 def silver_employee(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validated employees with all reasons for rejected rows."""
-    return validated_people(spark, source_dir).employee
+    return validated_people(spark, source_dir, materialize=False).employee
 
 
 def silver_absence(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validated absences with inclusive day counts."""
-    return validated_people(spark, source_dir).absence
+    return validated_people(spark, source_dir, materialize=False).absence
 
 
-def _valid(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    people = validated_people(spark, source_dir)
-    return {name: people_silver.valid_rows(df) for name, df in people.by_name().items()}
+def _valid(spark: SparkSession, source_dir: str, materialize: bool = True) -> people_silver.PeopleSilver:
+    """Valid people rows by table name, built on first use."""
+    return validated_people(spark, source_dir, materialize)
 
 
 def dim_date(spark: SparkSession, source_dir: str, as_of: dt.date = REPORTING_AS_OF) -> DataFrame:
@@ -250,18 +251,18 @@ def dim_date(spark: SparkSession, source_dir: str, as_of: dt.date = REPORTING_AS
 
 def dim_site(spark: SparkSession, source_dir: str) -> DataFrame:
     """Site dimension."""
-    return people_gold.dim_site(_valid(spark, source_dir)["unidade_restaurante"])
+    return people_gold.dim_site(_valid(spark, source_dir, materialize=False)["unidade_restaurante"])
 
 
 def dim_department(spark: SparkSession, source_dir: str) -> DataFrame:
     """Department dimension with its site's name, city and state."""
-    v = _valid(spark, source_dir)
+    v = _valid(spark, source_dir, materialize=False)
     return people_gold.dim_department(v["departamento"], v["unidade_restaurante"])
 
 
 def dim_role(spark: SparkSession, source_dir: str) -> DataFrame:
     """Job role dimension."""
-    return people_gold.dim_role(_valid(spark, source_dir)["cargo"])
+    return people_gold.dim_role(_valid(spark, source_dir, materialize=False)["cargo"])
 
 
 def dim_employee(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -272,7 +273,7 @@ def dim_employee(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_workforce_monthly(spark: SparkSession, source_dir: str, as_of: dt.date = REPORTING_AS_OF) -> DataFrame:
     """Monthly workforce snapshot."""
-    return people_gold.fact_workforce_monthly(_valid(spark, source_dir)["colaborador"], as_of)
+    return people_gold.fact_workforce_monthly(_valid(spark, source_dir, materialize=False)["colaborador"], as_of)
 
 
 def fact_absence(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -321,7 +322,7 @@ def executive_panel(spark: SparkSession, source_dir: str, as_of: dt.date = REPOR
 
 def manager_chain(spark: SparkSession, source_dir: str) -> DataFrame:
     """Top manager and depth of every valid employee's management chain."""
-    return hierarchy.manager_chain(_valid(spark, source_dir)["colaborador"])
+    return hierarchy.manager_chain(_valid(spark, source_dir, materialize=False)["colaborador"])
 
 
 def layer_counts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,20 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brasa.functions._util import ColumnOrName, col
+from brasa.functions._util import expr, sql
 
 
-def date_parts(d: ColumnOrName, weekday: str = "full") -> dict[str, Column]:
+def date_parts(d: str, weekday: str = "full") -> dict[str, Column]:
     """Year, month, day, quarter, yyyy-MM, English month name and weekday name ('Monday' or 'Mon')."""
-    c = col(d)
+    x = sql(d)
     return {
-        "ano": F.year(c),
-        "mes": F.month(c),
-        "dia": F.dayofmonth(c),
-        "ano_mes": F.date_format(c, "yyyy-MM"),
-        "trimestre": F.quarter(c),
-        "nome_mes": F.date_format(c, "MMMM"),
-        "dia_semana": F.date_format(c, "EEEE" if weekday == "full" else "E"),
+        "ano": expr(f"year({x})"),
+        "mes": expr(f"month({x})"),
+        "dia": expr(f"day({x})"),
+        "ano_mes": expr(f"date_format({x}, 'yyyy-MM')"),
+        "trimestre": expr(f"quarter({x})"),
+        "nome_mes": expr(f"date_format({x}, 'MMMM')"),
+        "dia_semana": expr(f"date_format({x}, '{'EEEE' if weekday == 'full' else 'E'}')"),
     }
 
 
@@ -28,20 +28,17 @@ def day_spine(bounds: DataFrame, start: str, end: str, name: str = "data") -> Da
     `bounds` is normally the one-row result of a min/max aggregate, so the plan keeps the bounds on
     the executors instead of bringing them to the driver.  Missing or inverted bounds give no rows.
     """
-    s, e = F.col(start), F.col(end)
-    days = F.when(s.isNotNull() & e.isNotNull() & (s <= e), F.sequence(s, e, F.expr("INTERVAL 1 DAY")))
+    s, e = sql(start), sql(end)
+    days = expr(f"CASE WHEN {s} IS NOT NULL AND {e} IS NOT NULL AND {s} <= {e} THEN sequence({s}, {e}, INTERVAL 1 DAY) END")
     return bounds.select(F.explode(days).alias(name))
 
 
-def month_expand(start: ColumnOrName, end: ColumnOrName) -> Column:
+def month_expand(start: str, end: str) -> Column:
     """Array of first days of every month from start's month to end's month; empty when start > end."""
-    s = F.trunc(col(start), "month")
-    e = F.trunc(col(end), "month")
-    return F.when(s <= e, F.sequence(s, e, F.expr("INTERVAL 1 MONTH"))).otherwise(
-        F.array().cast("array<date>")
-    )
+    s, e = f"trunc({sql(start)}, 'MM')", f"trunc({sql(end)}, 'MM')"
+    return expr(f"CASE WHEN {s} <= {e} THEN sequence({s}, {e}, INTERVAL 1 MONTH) ELSE CAST(array() AS ARRAY<DATE>) END")
 
 
-def date_span(start: ColumnOrName, end: ColumnOrName) -> Column:
+def date_span(start: str, end: str) -> Column:
     """Inclusive number of days from start to end (end − start + 1); NULL if either is NULL."""
-    return (F.datediff(col(end), col(start)) + 1).cast("int")
+    return expr(f"CAST(datediff({sql(end)}, {sql(start)}) + 1 AS INT)")

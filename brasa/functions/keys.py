@@ -3,29 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from brasa.functions._util import ColumnOrName, col
+from brasa.functions._util import expr, lit, sql
 
 KEY_SEPARATOR = "||"
 
 
-def row_hash(*cols: ColumnOrName) -> Column:
+def row_hash(*cols: str) -> Column:
     """Lower-case hex SHA-256 of the columns as text, NULL as '', joined by '||'.
 
     NULL and '' hash alike on purpose: the hash identifies the landed content, not its nullness.
     """
-    parts = [F.coalesce(col(c).cast("string"), F.lit("")) for c in cols]
-    return F.sha2(F.concat_ws(KEY_SEPARATOR, *parts), 256)
+    parts = ", ".join(f"coalesce(CAST({sql(c)} AS STRING), '')" for c in cols)
+    return expr(f"sha2(concat_ws({lit(KEY_SEPARATOR)}, {parts}), 256)")
 
 
-def surrogate_key(prefix: str, c: ColumnOrName) -> Column:
+def surrogate_key(prefix: str, c: str) -> Column:
     """Lower-case hex SHA-256 of prefix + '||' + id as decimal text; NULL id gives NULL."""
-    v = col(c)
-    return F.when(v.isNotNull(), F.sha2(F.concat(F.lit(prefix + KEY_SEPARATOR), v.cast("string")), 256))
+    x = sql(c)
+    return expr(f"CASE WHEN {x} IS NOT NULL THEN sha2(concat({lit(prefix + KEY_SEPARATOR)}, CAST({x} AS STRING)), 256) END")
 
 
-def date_key(c: ColumnOrName) -> Column:
+def date_key(c: str) -> Column:
     """A date as the integer yyyyMMdd; NULL stays NULL."""
-    d = col(c)
-    return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
+    x = sql(c)
+    return expr(f"CAST(year({x}) * 10000 + month({x}) * 100 + day({x}) AS INT)")

@@ -8,9 +8,8 @@ parser then rejects impossible dates such as 31/02/2022.
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from brasa.functions._util import ColumnOrName, col
+from brasa.functions._util import expr, lit, lit_list, sql
 
 # Date layouts, each with the shape of text it accepts, tried in this order.
 DATE_LAYOUTS = {
@@ -36,59 +35,84 @@ TRUE_TOKENS = ["true", "t", "1", "sim", "s", "yes", "y"]
 FALSE_TOKENS = ["false", "f", "0", "nao", "n", "no"]
 
 
-def parse_date(c: ColumnOrName, formats: list[str] | None = None) -> Column:
-    """First layout that matches the whole text and gives a real date, else NULL."""
-    text = col(c)
+def parse_date_sql(x: str, formats: list[str] | None = None) -> str:
     tries = [
-        F.when(text.rlike(DATE_LAYOUTS[fmt]), F.try_to_date(text, fmt)) for fmt in (formats or COMMERCE_DATE_FORMATS)
+        f"CASE WHEN {x} RLIKE {lit(DATE_LAYOUTS[fmt])} THEN try_to_date({x}, {lit(fmt)}) END"
+        for fmt in (formats or COMMERCE_DATE_FORMATS)
     ]
-    return F.coalesce(*tries)
+    return f"coalesce({', '.join(tries)})"
+
+
+def parse_timestamp_sql(x: str) -> str:
+    t = f"trim({x})"
+    tries = [f"CASE WHEN {t} RLIKE {lit(rx)} THEN try_to_timestamp({t}, {lit(fmt)}) END" for fmt, rx in TIMESTAMP_LAYOUTS.items()]
+    return f"coalesce({', '.join(tries)})"
+
+
+def parse_time_sql(x: str) -> str:
+    t = f"trim({x})"
+    ts = (
+        f"coalesce(CASE WHEN {t} RLIKE {lit(r'^\d{2}:\d{2}:\d{2}$')} THEN try_to_timestamp({t}, 'HH:mm:ss') END, "
+        f"CASE WHEN {t} RLIKE {lit(r'^\d{2}:\d{2}$')} THEN try_to_timestamp({t}, 'HH:mm') END, {parse_timestamp_sql(x)})"
+    )
+    return f"date_format({ts}, 'HH:mm:ss')"
+
+
+def parse_int_sql(x: str, type_name: str = "int") -> str:
+    return f"try_cast(regexp_replace({x}, '[^0-9-]', '') AS {type_name})"
+
 
+def parse_signed_count_sql(x: str) -> str:
+    return f"CASE WHEN {x} RLIKE '^-?[0-9]+$' THEN try_cast({x} AS BIGINT) END"
 
-def parse_timestamp(c: ColumnOrName) -> Column:
+
+def parse_decimal_sql(x: str, precision: int = 18, scale: int = 2) -> str:
+    return f"try_cast(replace(regexp_replace({x}, '[^0-9,.-]', ''), ',', '.') AS DECIMAL({precision},{scale}))"
+
+
+def parse_boolean_sql(x: str) -> str:
+    v = f"lower(trim({x}))"
+    return f"CASE WHEN {v} IN ({lit_list(TRUE_TOKENS)}) THEN true WHEN {v} IN ({lit_list(FALSE_TOKENS)}) THEN false END"
+
+
+def parse_date(c: str, formats: list[str] | None = None) -> Column:
+    """First layout that matches the whole text and gives a real date, else NULL."""
+    return expr(parse_date_sql(sql(c), formats))
+
+
+def parse_timestamp(c: str) -> Column:
     """Trimmed text in the first matching timestamp layout, else NULL (session time zone)."""
-    text = F.trim(col(c))
-    tries = [F.when(text.rlike(rx), F.try_to_timestamp(text, F.lit(fmt))) for fmt, rx in TIMESTAMP_LAYOUTS.items()]
-    return F.coalesce(*tries)
+    return expr(parse_timestamp_sql(sql(c)))
 
 
-def parse_time(c: ColumnOrName) -> Column:
+def parse_time(c: str) -> Column:
     """A time of day as 'HH:mm:ss' text, from a bare time or a full timestamp; NULL otherwise."""
-    text = F.trim(col(c))
-    ts = F.coalesce(
-        F.when(text.rlike(r"^\d{2}:\d{2}:\d{2}$"), F.try_to_timestamp(text, F.lit("HH:mm:ss"))),
-        F.when(text.rlike(r"^\d{2}:\d{2}$"), F.try_to_timestamp(text, F.lit("HH:mm"))),
-        parse_timestamp(text),
-    )
-    return F.date_format(ts, "HH:mm:ss")
+    return expr(parse_time_sql(sql(c)))
 
 
-def parse_int(c: ColumnOrName, type_name: str = "int") -> Column:
+def parse_int(c: str, type_name: str = "int") -> Column:
     """Keep digits and '-', then read as an integer: '1.200 un' is 1200 and '12.5' is 125."""
-    return F.regexp_replace(col(c), "[^0-9-]", "").try_cast(type_name)
+    return expr(parse_int_sql(sql(c), type_name))
 
 
-def parse_signed_count(c: ColumnOrName) -> Column:
+def parse_signed_count(c: str) -> Column:
     """A count written as an optional '-' followed by digits, as a bigint; anything else is NULL."""
-    text = col(c)
-    return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint"))
+    return expr(parse_signed_count_sql(sql(c)))
 
 
-def parse_decimal(c: ColumnOrName, precision: int = 18, scale: int = 2) -> Column:
+def parse_decimal(c: str, precision: int = 18, scale: int = 2) -> Column:
     """Keep digits and '-,.', turn ',' into '.', read as a decimal rounded half up.
 
     'R$ 12,50' is 12.50 and '1.005' is 1.01; '1.234,56' and words are NULL.
     """
-    cleaned = F.replace(F.regexp_replace(col(c), "[^0-9,.-]", ""), F.lit(","), F.lit("."))
-    return cleaned.try_cast(f"decimal({precision},{scale})")
+    return expr(parse_decimal_sql(sql(c), precision, scale))
 
 
-def parse_boolean(c: ColumnOrName) -> Column:
+def parse_boolean(c: str) -> Column:
     """true/t/1/sim/s/yes/y are true, false/f/0/nao/n/no are false, anything else is NULL."""
-    v = F.lower(F.trim(col(c)))
-    return F.when(v.isin(TRUE_TOKENS), F.lit(True)).when(v.isin(FALSE_TOKENS), F.lit(False))
+    return expr(parse_boolean_sql(sql(c)))
 
 
-def safe_cast(c: ColumnOrName, type_name: str) -> Column:
+def safe_cast(c: str, type_name: str) -> Column:
     """Cast without cleaning; a value that does not convert is NULL."""
-    return col(c).try_cast(type_name)
+    return expr(f"try_cast({sql(c)} AS {type_name})")

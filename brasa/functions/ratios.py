@@ -3,29 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from brasa.functions._util import ColumnOrName, col
+from brasa.functions._util import expr, sql
 
 
-def safe_ratio(num: ColumnOrName, den: ColumnOrName, scale: float = 1.0, zero_value: float | None = None) -> Column:
+def safe_ratio(num: str, den: str, scale: float = 1.0, zero_value: float | None = None) -> Column:
     """num / den × scale as a double; `zero_value` (NULL by default) unless den is positive."""
-    n, d = col(num).cast("double"), col(den).cast("double")
-    out = F.when(d > 0, n / d * F.lit(scale))
-    return out if zero_value is None else F.coalesce(out, F.when(d.isNull() | (d <= 0), F.lit(zero_value)))
+    n, d = f"CAST({sql(num)} AS DOUBLE)", f"CAST({sql(den)} AS DOUBLE)"
+    otherwise = "NULL" if zero_value is None else repr(float(zero_value))
+    return expr(f"CASE WHEN {d} > 0 THEN {n} / {d} * {float(scale)!r} ELSE {otherwise} END")
 
 
-def round_half_up(value: ColumnOrName, places: int) -> Column:
-    """Round exact (decimal) values half away from zero, as a double.
+def round_half_up(num: str, den: str, places: int) -> Column:
+    """num / den rounded half away from zero at `places` decimals, from the exact decimal quotient.
 
-    Callers pass a decimal expression so that the rounding sees the exact value, not its binary
-    approximation (1.005 rounds to 1.01).
+    Rounding the exact quotient, not its binary approximation, makes 1.005 round to 1.01.  NULL when
+    den is 0 or NULL.
     """
-    return F.round(col(value), places).cast("double")
-
-
-def exact_quotient(num: ColumnOrName, den: ColumnOrName, scale: int = 12) -> Column:
-    """num / den as a decimal with `scale` places, NULL when den is 0 or NULL."""
-    n = col(num).cast("decimal(38,6)")
-    d = col(den).cast("decimal(38,6)")
-    return F.when(d != 0, (n / d).cast(f"decimal(38,{scale})"))
+    n, d = f"CAST({sql(num)} AS DECIMAL(20,0))", f"CAST({sql(den)} AS DECIMAL(20,0))"
+    return expr(f"CAST(CASE WHEN {d} != 0 THEN round({n} / {d}, {int(places)}) END AS DOUBLE)")

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from brasa.functions._util import ColumnOrName, col
+from brasa.functions._util import expr, lit, lit_list, sql
 
 # Placeholder tokens that the people-data systems use for "no value" (compared after trim and lower).
 PEOPLE_NULL_TOKENS = ["", "null", "none", "nan", "na", "n/a", "--", "???"]
@@ -19,38 +18,47 @@ SLUG_NULL_TOKENS_MARKETING = ["n/a", "na", "--", "???"]
 SLUG_NULL_TOKENS_FINANCE = ["n/a", "na", "--", "???", "null"]
 
 
-def null_tokens(c: ColumnOrName, tokens: list[str] | None = None) -> Column:
+def null_tokens_sql(x: str, tokens: list[str] | None = None) -> str:
+    trimmed = f"trim({x})"
+    return f"CASE WHEN lower({trimmed}) IN ({lit_list(tokens or PEOPLE_NULL_TOKENS)}) THEN CAST(NULL AS STRING) ELSE {trimmed} END"
+
+
+def clean_text_sql(x: str, lower: bool = False) -> str:
+    out = f"regexp_replace({null_tokens_sql(x)}, {lit(r'\s+')}, ' ')"
+    return f"lower({out})" if lower else out
+
+
+def slugify_sql(x: str) -> str:
+    return f"replace(translate(trim(lower({x})), {lit(SLUG_ACCENTED)}, {lit(SLUG_PLAIN)}), ' ', '_')"
+
+
+def state_code_sql(x: str) -> str:
+    return f"upper(regexp_replace({clean_text_sql(x)}, '[^A-Za-z]', ''))"
+
+
+def null_tokens(c: str, tokens: list[str] | None = None) -> Column:
     """Trim a text value and turn placeholder tokens (any case) into NULL."""
-    trimmed = F.trim(col(c))
-    return F.when(F.lower(trimmed).isin(tokens or PEOPLE_NULL_TOKENS), F.lit(None).cast("string")).otherwise(
-        trimmed
-    )
+    return expr(null_tokens_sql(sql(c), tokens))
 
 
-def clean_text(c: ColumnOrName, lower: bool = False) -> Column:
+def clean_text(c: str, lower: bool = False) -> Column:
     """Null tokens, then collapse every whitespace run to one space; optionally lower-case. Accents stay."""
-    out = F.regexp_replace(null_tokens(c), r"\s+", " ")
-    return F.lower(out) if lower else out
+    return expr(clean_text_sql(sql(c), lower))
 
 
-def slugify(c: ColumnOrName) -> Column:
+def slugify(c: str) -> Column:
     """Lower, trim, fold accented vowels and cedilla, and turn each space into '_'.
 
-    Placeholder detection is separate (see `slug_is_token`) because marketing drops such rows while
-    finance nulls the value.
+    Placeholder detection is separate because marketing drops such rows while finance nulls the value.
     """
-    return F.replace(F.translate(F.trim(F.lower(col(c))), SLUG_ACCENTED, SLUG_PLAIN), F.lit(" "), F.lit("_"))
-
-
-def slug_is_token(slug: Column, tokens: list[str]) -> Column:
-    return slug.isin(tokens)
+    return expr(slugify_sql(sql(c)))
 
 
-def replace_literal(c: ColumnOrName, old: str, new: str = "") -> Column:
+def replace_literal(c: str, old: str, new: str = "") -> Column:
     """Replace every occurrence of a fixed substring (no regex)."""
-    return F.replace(col(c), F.lit(old), F.lit(new))
+    return expr(f"replace({sql(c)}, {lit(old)}, {lit(new)})")
 
 
-def state_code(c: ColumnOrName) -> Column:
+def state_code(c: str) -> Column:
     """Typed text with only ASCII letters kept, upper-cased ('s.p.' becomes 'SP')."""
-    return F.upper(F.regexp_replace(clean_text(c), "[^A-Za-z]", ""))
+    return expr(state_code_sql(sql(c)))

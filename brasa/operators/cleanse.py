@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brasa.functions.parse import COMMERCE_DATE_FORMATS, parse_date, parse_decimal, parse_int, parse_timestamp
-from brasa.functions.text import SLUG_NULL_TOKENS_FINANCE, SLUG_NULL_TOKENS_MARKETING, slugify
+from brasa.functions.text import SLUG_NULL_TOKENS_MARKETING, slugify
 
 
 @dataclass(frozen=True)
@@ -57,9 +57,6 @@ class ColumnSpec:
         return None
 
 
-FINANCE_SPEC_DEFAULTS = {"slug_null_tokens": tuple(SLUG_NULL_TOKENS_FINANCE)}
-
-
 def dedup_exact(df: DataFrame) -> DataFrame:
     """Remove rows identical in every column (before any parsing)."""
     return df.dropDuplicates()

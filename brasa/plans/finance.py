@@ -167,7 +167,7 @@ def dim_cash_calendar(silver: DataFrame) -> DataFrame:
     """Every day from the first to the last parsed movement date, with reporting date parts."""
     bounds = silver.agg(F.min("data_movimento").alias("lo"), F.max("data_movimento").alias("hi"))
     days = day_spine(bounds, "lo", "hi", "data")
-    parts = date_parts(F.col("data"), weekday="full")
+    parts = date_parts("data", weekday="full")
     return days.select(
         "data",
         parts["ano"].alias("ano"),

@@ -11,11 +11,12 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brasa.functions.documents import mask_email_hidden
 from brasa.functions.parse import COMMERCE_DATE_FORMATS, parse_date, parse_signed_count
+from brasa.functions.ratios import round_half_up
 from brasa.functions.text import replace_literal, slugify
 from brasa.operators.cleanse import ColumnSpec, dedup_exact, strict_clean
 from brasa.operators.contracts import Contract, PublishResult, gated_publish
@@ -182,12 +183,6 @@ def campaign_attribution(interaction: DataFrame) -> DataFrame:
     return first_by(with_campaign, ["id_lead"], ["data_hora", "id_interacao"], "id_campanha")
 
 
-def _half_up(num: F.Column, den: F.Column, places: int) -> F.Column:
-    """num / den rounded half up from the exact quotient, as a double; NULL when den is 0."""
-    q = num.cast("decimal(20,0)") / den.cast("decimal(20,0)")
-    return F.when(den != 0, F.round(q, places)).cast("double")
-
-
 def conversion_funnel(lead: DataFrame, customer: DataFrame, interaction: DataFrame) -> DataFrame:
     """Daily funnel by traffic source and attributed campaign."""
     attribution = campaign_attribution(interaction)
@@ -210,7 +205,7 @@ def conversion_funnel(lead: DataFrame, customer: DataFrame, interaction: DataFra
         F.sum("__days").alias("__days_sum"),
         F.count("__days").alias("__matched"),
     )
-    day_total = F.sum("total_leads").over(Window.partitionBy("data_referencia"))
+    day_total = "sum(total_leads) OVER (PARTITION BY data_referencia)"
     return grouped.select(
         "data_referencia",
         "fonte_trafego",
@@ -218,9 +213,9 @@ def conversion_funnel(lead: DataFrame, customer: DataFrame, interaction: DataFra
         "total_leads",
         "leads_perdidos",
         "leads_convertidos",
-        _half_up(F.col("__days_sum"), F.col("__matched"), 1).alias("tempo_medio_conversao_dias"),
-        _half_up(F.col("total_leads") * 100, day_total, 2).alias("porcentagem_representacao_fonte"),
-        _half_up(F.col("leads_convertidos") * 100, F.col("total_leads"), 2).alias("taxa_conversao_fonte_porcentagem"),
+        round_half_up("__days_sum", "__matched", 1).alias("tempo_medio_conversao_dias"),
+        round_half_up("total_leads * 100", day_total, 2).alias("porcentagem_representacao_fonte"),
+        round_half_up("leads_convertidos * 100", "total_leads", 2).alias("taxa_conversao_fonte_porcentagem"),
     )
 
 

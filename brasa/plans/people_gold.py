@@ -35,7 +35,7 @@ def dim_date(valid_employee: DataFrame, valid_absence: DataFrame, as_of: dt.date
         F.make_date(F.greatest(F.year(F.max("hi")), year), F.lit(12), F.lit(31)).alias("end"),
     )
     days = day_spine(bounds, "start", "end", "data")
-    p = date_parts(F.col("data"), weekday="short")
+    p = date_parts("data", weekday="short")
     return days.select(
         date_key("data").alias("data_sk"),
         "data",
@@ -127,7 +127,7 @@ def dim_employee(valid_employee: DataFrame, valid_role: DataFrame, valid_departm
 
 def employee_months(valid_employee: DataFrame, as_of: dt.date) -> DataFrame:
     """One row per valid employee and month from the hire month to the exit (or as-of) month."""
-    end = F.coalesce(F.col("data_desligamento"), F.lit(as_of))
+    end = f"coalesce(data_desligamento, DATE'{as_of.isoformat()}')"
     exploded = valid_employee.select("*", F.explode(month_expand("data_admissao", end)).alias("mes_inicio"))
     exit_ = F.col("data_desligamento")
     return exploded.select(

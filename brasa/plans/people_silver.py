@@ -9,15 +9,17 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brasa.functions._util import sql
 from brasa.functions.calendar import date_span
-from brasa.functions.documents import digits_only
+from brasa.functions.documents import digits_only_sql
 from brasa.functions.keys import row_hash
-from brasa.functions.parse import PEOPLE_DATE_FORMATS, parse_boolean, parse_date, parse_decimal
-from brasa.functions.text import clean_text, null_tokens, state_code
+from brasa.functions.parse import PEOPLE_DATE_FORMATS, parse_boolean_sql, parse_date_sql, parse_decimal_sql
+from brasa.functions.text import clean_text_sql, null_tokens_sql, state_code_sql
 from brasa.operators.validate import REASON_COLUMN, duplicate_flag, enum_check, fk_flag, with_reasons
 
 # Allowed values of the people enums.
@@ -54,26 +56,28 @@ class Typing:
     booleans: tuple[str, ...] = ()
     states: tuple[str, ...] = ()
 
-    def column(self, name: str) -> F.Column:
+    def column_sql(self, name: str) -> str:
+        """The typed value of one column as a Spark SQL expression."""
+        x = sql(name)
         if name in self.text:
-            return clean_text(name)
+            return clean_text_sql(x)
         if name in self.enums:
-            return clean_text(name, lower=True)
+            return clean_text_sql(x, lower=True)
         if name in self.dates:
-            return parse_date(null_tokens(name), PEOPLE_DATE_FORMATS)
+            return parse_date_sql(null_tokens_sql(x), PEOPLE_DATE_FORMATS)
         if name in self.money:
-            return parse_decimal(null_tokens(name), MONEY_PRECISION, MONEY_SCALE)
+            return parse_decimal_sql(null_tokens_sql(x), MONEY_PRECISION, MONEY_SCALE)
         if name in self.digits:
-            return digits_only(null_tokens(name), null_as_empty=True)
+            return digits_only_sql(null_tokens_sql(x), null_as_empty=True)
         if name in self.booleans:
-            return parse_boolean(null_tokens(name))
+            return parse_boolean_sql(null_tokens_sql(x))
         if name in self.states:
-            return state_code(name)
-        return F.col(name)
+            return state_code_sql(x)
+        return x
 
 
 def type_columns(df: DataFrame, typing: Typing) -> DataFrame:
-    return df.select(*[typing.column(c).alias(c) for c in df.columns])
+    return df.selectExpr(*[f"{typing.column_sql(c)} AS `{c}`" for c in df.columns])
 
 
 SITE_TYPING = Typing(text=("nome_unidade", "cidade"), enums=("tipo_unidade", "status"), states=("estado",))
@@ -215,15 +219,57 @@ def validate_absence(raw: DataFrame, valid_employees: DataFrame) -> DataFrame:
     return with_reasons(df, rules, drop=["__dup", "__emp_ok", "__approver_ok"])
 
 
-@dataclass
 class PeopleSilver:
-    """The five validated people tables (every input row, with `motivo_erro`)."""
+    """The five validated people tables (every input row, with `motivo_erro`), built on first use.
 
-    site: DataFrame
-    role: DataFrame
-    department: DataFrame
-    employee: DataFrame
-    absence: DataFrame
+    Each table is validated against its parents' valid rows.  With `materialize`, a table is
+    checkpointed to the shared folder when first used, so it is computed once and the plans built on
+    top of it stay shallow; without it every table stays one lazy plan (best for a single output).
+    """
+
+    def __init__(self, raw: dict[str, DataFrame], materialize: bool = False):
+        self._raw = raw
+        self._materialize = materialize
+
+    def _done(self, df: DataFrame) -> DataFrame:
+        return df.checkpoint(eager=True) if self._materialize else df
+
+    @cached_property
+    def site(self) -> DataFrame:
+        return self._done(validate_site(self._raw["hr_site"]))
+
+    @cached_property
+    def role(self) -> DataFrame:
+        return self._done(validate_role(self._raw["hr_role"]))
+
+    @cached_property
+    def department(self) -> DataFrame:
+        return self._done(validate_department(self._raw["hr_department"], valid_rows(self.site)))
+
+    @cached_property
+    def employee(self) -> DataFrame:
+        return self._done(
+            validate_employee(self._raw["hr_employee"], valid_rows(self.role), valid_rows(self.department))
+        )
+
+    @cached_property
+    def absence(self) -> DataFrame:
+        return self._done(validate_absence(self._raw["hr_absence"], valid_rows(self.employee)))
+
+    _ATTRIBUTES = {
+        "unidade_restaurante": "site",
+        "cargo": "role",
+        "departamento": "department",
+        "colaborador": "employee",
+        "ausencia": "absence",
+    }
+
+    def valid(self, table: str) -> DataFrame:
+        """The valid rows of one table by its report name (only that table and its parents are built)."""
+        return valid_rows(getattr(self, self._ATTRIBUTES[table]))
+
+    def __getitem__(self, table: str) -> DataFrame:
+        return self.valid(table)
 
     def by_name(self) -> dict[str, DataFrame]:
         return {
@@ -236,21 +282,8 @@ class PeopleSilver:
 
 
 def validate_people(raw: dict[str, DataFrame], materialize: bool = False) -> PeopleSilver:
-    """Validate the five tables in dependency order, each against its parents' valid rows.
-
-    With `materialize`, each validated table is checkpointed to the shared folder before its children
-    use it: every table is computed once, and the plans built on top of it stay shallow.
-    """
-
-    def done(df: DataFrame) -> DataFrame:
-        return df.checkpoint(eager=True) if materialize else df
-
-    site = done(validate_site(raw["hr_site"]))
-    role = done(validate_role(raw["hr_role"]))
-    department = done(validate_department(raw["hr_department"], valid_rows(site)))
-    employee = done(validate_employee(raw["hr_employee"], valid_rows(role), valid_rows(department)))
-    absence = done(validate_absence(raw["hr_absence"], valid_rows(employee)))
-    return PeopleSilver(site, role, department, employee, absence)
+    """Validate the five tables in dependency order, each against its parents' valid rows."""
+    return PeopleSilver(raw, materialize)
 
 
 def lineage_landing(raw: DataFrame, source: str, run_ts: dt.datetime) -> DataFrame:

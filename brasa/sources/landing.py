@@ -89,7 +89,17 @@ def _table_name(file_name: str) -> str:
     return re.sub(r"^\d{2}_", "", stem)
 
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "encoding": "UTF-8"}
+# CSV dialect of the exports: header row, RFC 4180 quoting, values kept exactly (no whitespace trimming
+# on either side, which Spark's writer otherwise does), fields may span lines.
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
+    "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def list_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:

@@ -377,3 +377,31 @@ def marketing_refresh(raw: dict[str, DataFrame], lake: Lake, run_ts: dt.datetime
             log.exception("building %s failed", contract.product)
             results.append(PublishResult(contract.product, 0, False, error=str(exc)))
     return results
+
+
+# ------------------------------------------------------------------ posts and segments
+
+SEGMENT_PREFIX = "segmento:_"
+
+
+def silver_social_post(raw: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Social posts with slugged platform, content type and description, parsed counts and time."""
+    spec = ColumnSpec(
+        timestamps=("data_publicacao",),
+        ints=("curtidas", "comentarios", "compartilhamentos", "alcance"),
+        slugs=("plataforma", "tipo_conteudo", "descricao"),
+    )
+    return strict_clean(raw, spec, run_ts)
+
+
+def silver_segment(raw: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Segments with slugged name, description and criterion; '/' becomes '_' and the 'Segmento: '
+    prefix is removed from the name (matched on the slug)."""
+    name = F.regexp_replace(F.replace(slugify("nome"), F.lit("/"), F.lit("_")), "^" + SEGMENT_PREFIX, "")
+    spec = ColumnSpec(slugs=("nome", "descricao", "criterio"), overrides={"nome": name})
+    return strict_clean(raw, spec, run_ts)
+
+
+def silver_customer_segment(raw: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Customer-segment memberships with a parsed inclusion date."""
+    return strict_clean(raw, ColumnSpec(dates=("data_inclusao",)), run_ts)

@@ -18,7 +18,7 @@ from brasa.functions._util import sql
 from brasa.functions.calendar import date_span
 from brasa.functions.documents import digits_only_sql
 from brasa.functions.keys import row_hash
-from brasa.functions.parse import PEOPLE_DATE_FORMATS, parse_boolean_sql, parse_date_sql, parse_decimal_sql
+from brasa.functions.parse import PEOPLE_DATE_FORMATS, parse_boolean_sql, parse_date_sql, parse_decimal_sql, parse_time_sql
 from brasa.functions.text import clean_text_sql, null_tokens_sql, state_code_sql
 from brasa.operators.validate import REASON_COLUMN, duplicate_flag, enum_check, fk_flag, with_reasons
 
@@ -55,6 +55,9 @@ class Typing:
     digits: tuple[str, ...] = ()
     booleans: tuple[str, ...] = ()
     states: tuple[str, ...] = ()
+    times: tuple[str, ...] = ()
+    hours: tuple[str, ...] = ()
+    integers: tuple[str, ...] = ()
 
     def column_sql(self, name: str) -> str:
         """The typed value of one column as a Spark SQL expression."""
@@ -73,6 +76,12 @@ class Typing:
             return parse_boolean_sql(null_tokens_sql(x))
         if name in self.states:
             return state_code_sql(x)
+        if name in self.times:
+            return parse_time_sql(null_tokens_sql(x))
+        if name in self.hours:
+            return parse_decimal_sql(null_tokens_sql(x), 5, 2)
+        if name in self.integers:
+            return f"try_cast({null_tokens_sql(x)} AS INT)"
         return x
 
 

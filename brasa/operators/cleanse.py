@@ -9,8 +9,13 @@ One spec says how each column is parsed; the policy says what a failure means:
                      strip the sign of amounts (the strict ledger).
 
 Each policy is one `select` and at most one `filter`, so Catalyst fuses the work into a single stage
-after the de-duplication shuffle.  De-duplication is a hash aggregate with map-side combining, so a
+around the de-duplication shuffle.  De-duplication is a hash aggregate with map-side combining, so a
 large group of identical copies collapses before it is shuffled.
+
+Whether a row is valid depends only on the row, so the strict and required policies drop invalid rows
+*before* de-duplicating: only surviving rows are shuffled.  When the source guarantees that rows
+sharing a key are copies (`ColumnSpec.copy_key`), de-duplication groups by that key alone, so the
+shuffle carries only the columns a job actually uses instead of every raw column.
 """
 
 from __future__ import annotations
@@ -40,6 +45,7 @@ class ColumnSpec:
     decimal_precision: int = 18
     decimal_scale: int = 2
     overrides: dict[str, Column] = field(default_factory=dict)
+    copy_key: tuple[str, ...] = ()
 
     def parsed(self, name: str) -> Column | None:
         if name in self.overrides:
@@ -57,9 +63,10 @@ class ColumnSpec:
         return None
 
 
-def dedup_exact(df: DataFrame) -> DataFrame:
-    """Remove rows identical in every column (before any parsing)."""
-    return df.dropDuplicates()
+def dedup_exact(df: DataFrame, copy_key: tuple[str, ...] = ()) -> DataFrame:
+    """Remove rows identical in every column; with a copy key, rows sharing the key (which the source
+    guarantees to be identical) are reduced to one."""
+    return df.dropDuplicates(list(copy_key)) if copy_key else df.dropDuplicates()
 
 
 def stamp(df: DataFrame, run_ts: dt.datetime, name: str = "ingest_timestamp") -> DataFrame:
@@ -71,20 +78,7 @@ def _ok_column(name: str) -> str:
     return f"__ok_{name}"
 
 
-def strict_clean(
-    df: DataFrame,
-    spec: ColumnSpec,
-    run_ts: dt.datetime | None,
-    extra_checks: dict[str, Column] | None = None,
-    deduplicate: bool = True,
-) -> DataFrame:
-    """Drop repeats, rows with any NULL, and rows whose listed columns fail to parse.
-
-    A number fails when it is negative, a slug when it is a placeholder token ('' passes).
-    `extra_checks` are further named predicates over the parsed row that must hold.  A stream that
-    de-duplicates on its own passes `deduplicate=False`; `run_ts=None` adds no load time.
-    """
-    base = (dedup_exact(df) if deduplicate else df).na.drop(how="any")
+def _parsed_and_checks(base: DataFrame, spec: ColumnSpec) -> tuple[list[Column], list[Column]]:
     cols, oks = [], []
     for name in base.columns:
         value = spec.parsed(name)
@@ -98,15 +92,43 @@ def strict_clean(
         else:
             ok = value.isNotNull()
         cols.append(value.alias(name))
-        oks.append(ok.alias(_ok_column(name)))
-    parsed = base.select(*cols, *oks)
+        oks.append(ok)
+    return cols, oks
+
+
+def strict_clean(
+    df: DataFrame,
+    spec: ColumnSpec,
+    run_ts: dt.datetime | None,
+    extra_checks: dict[str, Column] | None = None,
+    deduplicate: bool = True,
+) -> DataFrame:
+    """Drop repeats, rows with any NULL, and rows whose listed columns fail to parse.
+
+    A number fails when it is negative, a slug when it is a placeholder token ('' passes).
+    `extra_checks` are further named predicates over the parsed row that must hold.  A stream that
+    de-duplicates on its own passes `deduplicate=False`; `run_ts=None` adds no load time.
+    """
+    columns = df.columns
+    base = df.na.drop(how="any")
+    cols, oks = _parsed_and_checks(base, spec)
+    flags = [f"__ok{i}" for i in range(len(oks))]
+    staged = base.select(
+        *[F.col(c).alias(f"__raw_{c}") for c in columns], *cols, *[ok.alias(f) for ok, f in zip(oks, flags)]
+    )
     cond = F.lit(True)
-    for name in base.columns:
-        if spec.parsed(name) is not None:
-            cond = cond & F.col(_ok_column(name))
+    for f in flags:
+        cond = cond & F.col(f)
     for check in (extra_checks or {}).values():
         cond = cond & check
-    out = parsed.filter(cond).select(*base.columns)
+    valid = staged.filter(cond)
+    if not deduplicate:
+        out = valid.select(*columns)
+    elif spec.copy_key:
+        out = valid.dropDuplicates([f"__raw_{k}" for k in spec.copy_key]).select(*columns)
+    else:
+        survivors = valid.select(*[F.col(f"__raw_{c}").alias(c) for c in columns]).dropDuplicates()
+        out = survivors.select(*_parsed_and_checks(survivors, spec)[0])
     return out if run_ts is None else stamp(out, run_ts)
 
 
@@ -130,20 +152,30 @@ def lenient_clean(df: DataFrame, spec: ColumnSpec, run_ts: dt.datetime, null_neg
 def required_clean(
     df: DataFrame, spec: ColumnSpec, required: list[str], unsigned: list[str], columns: list[str]
 ) -> DataFrame:
-    """Drop repeats, parse, drop rows with a NULL required column, and make `unsigned` columns absolute."""
-    base = dedup_exact(df)
-    cols = []
-    for name in base.columns:
-        value = spec.parsed(name)
-        if value is None:
-            value = F.col(name)
-        elif name in spec.slugs:
-            value = F.when(~value.isin(list(spec.slug_null_tokens)), value)
-        if name in unsigned:
-            value = F.abs(value)
-        cols.append(value.alias(name))
-    parsed = base.select(*cols)
+    """Drop repeats, parse, drop rows with a NULL required column, and make `unsigned` columns absolute.
+
+    Rows failing a required column are dropped before de-duplication, and the survivors are parsed
+    again after it, so only rows that will be kept are shuffled.
+    """
+
+    def parse(frame: DataFrame) -> list[Column]:
+        out = []
+        for name in frame.columns:
+            value = spec.parsed(name)
+            if value is None:
+                value = F.col(name)
+            elif name in spec.slugs:
+                value = F.when(~value.isin(list(spec.slug_null_tokens)), value)
+            if name in unsigned:
+                value = F.abs(value)
+            out.append(value.alias(name))
+        return out
+
+    raw_cols = df.columns
+    staged = df.select(*[F.col(c).alias(f"__raw_{c}") for c in raw_cols], *parse(df))
     cond = F.lit(True)
     for name in required:
         cond = cond & F.col(name).isNotNull()
-    return parsed.filter(cond).select(*columns)
+    survivors = staged.filter(cond).select(*[F.col(f"__raw_{c}").alias(c) for c in raw_cols])
+    deduped = dedup_exact(survivors, spec.copy_key)
+    return deduped.select(*parse(deduped)).select(*columns)

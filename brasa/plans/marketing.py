@@ -79,6 +79,7 @@ def silver_interaction_spec() -> tuple[ColumnSpec, dict]:
     spec = ColumnSpec(
         timestamps=("data_hora",),
         slugs=("tipo", "canal"),
+        copy_key=("id_interacao",),
         overrides={
             "tipo": _remap(slugify("tipo"), INTERACTION_TYPE_SYNONYMS),
             "canal": _remap(slugify("canal"), INTERACTION_CHANNEL_SYNONYMS),
@@ -100,19 +101,24 @@ def silver_campaign(raw: DataFrame, run_ts: dt.datetime) -> DataFrame:
         dates=("data_inicio", "data_fim"),
         decimals=("orcamento", "gasto_real"),
         slugs=("nome", "tipo", "objetivo", "status"),
+        copy_key=("id_campanha",),
     )
     return strict_clean(named, spec, run_ts)
 
 
 def silver_ad(raw: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Ads with slugged platform, format and title, parsed impressions and cost."""
-    spec = ColumnSpec(ints=("impressoes",), decimals=("custo",), slugs=("plataforma", "formato", "titulo"))
+    spec = ColumnSpec(
+        ints=("impressoes",), decimals=("custo",), slugs=("plataforma", "formato", "titulo"), copy_key=("id_anuncio",)
+    )
     return strict_clean(raw, spec, run_ts)
 
 
 def silver_email_blast(raw: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """E-mail sends with slugged subject and template, parsed send time and sent count."""
-    spec = ColumnSpec(timestamps=("data_envio",), ints=("total_enviados",), slugs=("assunto", "template"))
+    spec = ColumnSpec(
+        timestamps=("data_envio",), ints=("total_enviados",), slugs=("assunto", "template"), copy_key=("id_email",)
+    )
     return strict_clean(raw, spec, run_ts)
 
 
@@ -282,7 +288,9 @@ def _shared_values(df: DataFrame, value: F.Column, id_col: str, table: str, rule
 
 def constraint_audit(ad: DataFrame, email: DataFrame, campaign: DataFrame, customer: DataFrame, employee: DataFrame) -> DataFrame:
     """Rows breaking source-system rules that no cleaning step rechecks; one row per rule."""
-    ad, email, campaign, customer, employee = (dedup_exact(t) for t in (ad, email, campaign, customer, employee))
+    # Copies share their id in these three tables; uniqueness rules count distinct (value, id) pairs,
+    # which repeats do not change, so customers and employees need no de-duplication.
+    ad, email, campaign = dedup_exact(ad, ("id_anuncio",)), dedup_exact(email, ("id_email",)), dedup_exact(campaign, ("id_campanha",))
     n = parse_signed_count
     start = parse_date("data_inicio", COMMERCE_DATE_FORMATS)
     end = parse_date("data_fim", COMMERCE_DATE_FORMATS)
@@ -304,6 +312,9 @@ def constraint_audit(ad: DataFrame, email: DataFrame, campaign: DataFrame, custo
 
 # ------------------------------------------------------------------ the whole job
 
+# In the CRM, interactions, campaigns, ads and e-mail sends that share their id are exact copies
+# (repeated deliveries), so those tables are de-duplicated by id.
+
 MARKETING_SOURCES = {
     "crm_customer": silver_customer,
     "crm_lead": silver_lead,

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brasa.functions.parse import COMMERCE_DATE_FORMATS, parse_date, parse_decimal, parse_int, parse_timestamp
-from brasa.functions.text import SLUG_NULL_TOKENS_MARKETING, slugify
+from brasa.functions.text import SLUG_NULL_TOKENS_MARKETING, null_tokens, slugify
 
 
 @dataclass(frozen=True)
@@ -47,6 +47,11 @@ class ColumnSpec:
     overrides: dict[str, Column] = field(default_factory=dict)
     copy_key: tuple[str, ...] = ()
 
+    def __post_init__(self) -> None:
+        parsed = set(self.dates) | set(self.timestamps) | set(self.ints) | set(self.decimals) | set(self.slugs) | set(self.overrides)
+        if parsed & set(self.copy_key):
+            raise ValueError("copy-key columns must pass through unparsed")
+
     def parsed(self, name: str) -> Column | None:
         if name in self.overrides:
             return self.overrides[name]
@@ -63,10 +68,20 @@ class ColumnSpec:
         return None
 
 
+def dedup_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key, for sources whose rows sharing a key are identical copies.
+
+    Written as a grouped aggregate (the plan `dropDuplicates(keys)` produces) because that form also
+    combines with every later operator; `first` is exact here since the copies are identical.
+    """
+    others = [c for c in df.columns if c not in keys]
+    return df.groupBy(*keys).agg(*[F.first(c).alias(c) for c in others]).select(*df.columns)
+
+
 def dedup_exact(df: DataFrame, copy_key: tuple[str, ...] = ()) -> DataFrame:
     """Remove rows identical in every column; with a copy key, rows sharing the key (which the source
     guarantees to be identical) are reduced to one."""
-    return df.dropDuplicates(list(copy_key)) if copy_key else df.dropDuplicates()
+    return dedup_by_key(df, list(copy_key)) if copy_key else df.dropDuplicates()
 
 
 def stamp(df: DataFrame, run_ts: dt.datetime, name: str = "ingest_timestamp") -> DataFrame:
@@ -113,9 +128,9 @@ def strict_clean(
     base = df.na.drop(how="any")
     cols, oks = _parsed_and_checks(base, spec)
     flags = [f"__ok{i}" for i in range(len(oks))]
-    staged = base.select(
-        *[F.col(c).alias(f"__raw_{c}") for c in columns], *cols, *[ok.alias(f) for ok, f in zip(oks, flags)]
-    )
+    exact = deduplicate and not spec.copy_key
+    raw = [F.col(c).alias(f"__raw_{c}") for c in columns] if exact else []
+    staged = base.select(*raw, *cols, *[ok.alias(f) for ok, f in zip(oks, flags)])
     cond = F.lit(True)
     for f in flags:
         cond = cond & F.col(f)
@@ -125,7 +140,8 @@ def strict_clean(
     if not deduplicate:
         out = valid.select(*columns)
     elif spec.copy_key:
-        out = valid.dropDuplicates([f"__raw_{k}" for k in spec.copy_key]).select(*columns)
+        # Key columns are ids that pass through unparsed, so the parsed key equals the raw key.
+        out = dedup_by_key(valid.select(*columns), list(spec.copy_key))
     else:
         survivors = valid.select(*[F.col(f"__raw_{c}").alias(c) for c in columns]).dropDuplicates()
         out = survivors.select(*_parsed_and_checks(survivors, spec)[0])
@@ -179,3 +195,22 @@ def required_clean(
     survivors = staged.filter(cond).select(*[F.col(f"__raw_{c}").alias(c) for c in raw_cols])
     deduped = dedup_exact(survivors, spec.copy_key)
     return deduped.select(*parse(deduped)).select(*columns)
+
+
+def normalize_strings(df: DataFrame) -> DataFrame:
+    """Trim every string column and turn placeholder tokens into NULL; other columns are unchanged."""
+    return df.select(
+        *[
+            null_tokens(f.name).alias(f.name) if f.dataType.simpleString() == "string" else F.col(f"`{f.name}`")
+            for f in df.schema.fields
+        ]
+    )
+
+
+def remap_values(c: str, mapping: dict[str, str | None], keep_unmatched: bool = True) -> Column:
+    """Map synonyms and typos to a canonical value (or NULL); unmatched values stay unless told not to."""
+    value = F.col(c)
+    out = value if keep_unmatched else F.lit(None).cast("string")
+    for old, new in mapping.items():
+        out = F.when(value == old, F.lit(new).cast("string")).otherwise(out)
+    return out

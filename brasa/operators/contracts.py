@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from brasa.operators.staging import materialize
+
 log = logging.getLogger(__name__)
 
 _TYPES = {
@@ -96,14 +98,6 @@ class PublishResult:
     error: str | None = None
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute a product once into the session's shared checkpoint folder, cutting its lineage.
-
-    A lost executor then recomputes from the checkpoint, not from the sources.
-    """
-    return df.checkpoint(eager=True)
-
-
 def gated_publish(df: DataFrame, contract: Contract, path: str, fmt: str = "parquet") -> PublishResult:
     """Check a product against its contract and replace the table at `path` only when it passes.
 

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brasa.operators.staging import materialize
+
 
 def manager_chain(valid_employee: DataFrame) -> DataFrame:
     emp = valid_employee.select("id", "gerente_id")
@@ -30,7 +32,7 @@ def manager_chain(valid_employee: DataFrame) -> DataFrame:
         F.col("parent").isNull().alias("resolved"),
     )
     # resolved means: anc is a top.  A top is its own ancestor at distance 0.
-    state = state.checkpoint(eager=True)
+    state = materialize(state)
     unresolved = state.filter(~F.col("resolved")).count()
     while unresolved > 0:
         lookup = state.select(
@@ -50,7 +52,7 @@ def manager_chain(valid_employee: DataFrame) -> DataFrame:
                 F.col("__ares").alias("resolved"),
             )
         )
-        state = done.unionByName(jumped).checkpoint(eager=True)
+        state = materialize(done.unionByName(jumped))
         remaining = state.filter(~F.col("resolved")).count()
         if remaining == unresolved:
             break

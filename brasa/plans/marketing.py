@@ -38,6 +38,7 @@ NO_CAMPAIGN = 0
 
 
 def _remap(value: F.Column, mapping: dict[str, str]) -> F.Column:
+    """Synonyms of an already parsed value mapped to their canonical form; others stay."""
     out = value
     for old, new in mapping.items():
         out = F.when(value == old, F.lit(new)).otherwise(out)

@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brasa.operators.contracts import PublishResult, gated_publish, materialize
+from brasa.operators.contracts import PublishResult, gated_publish
+from brasa.operators.staging import materialize
 from brasa.operators.validate import REASON_COLUMN, stamp_quarantine, stamp_silver
 from brasa.plans import people_gold as gold
 from brasa.plans import people_silver as ps

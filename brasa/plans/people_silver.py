@@ -20,6 +20,7 @@ from brasa.functions.documents import digits_only_sql
 from brasa.functions.keys import row_hash
 from brasa.functions.parse import PEOPLE_DATE_FORMATS, parse_boolean_sql, parse_date_sql, parse_decimal_sql, parse_time_sql
 from brasa.functions.text import clean_text_sql, null_tokens_sql, state_code_sql
+from brasa.operators.staging import materialize
 from brasa.operators.validate import REASON_COLUMN, duplicate_flag, enum_check, fk_flag, with_reasons
 
 # Allowed values of the people enums.
@@ -241,7 +242,7 @@ class PeopleSilver:
         self._materialize = materialize
 
     def _done(self, df: DataFrame) -> DataFrame:
-        return df.checkpoint(eager=True) if self._materialize else df
+        return materialize(df) if self._materialize else df
 
     @cached_property
     def site(self) -> DataFrame:

@@ -13,6 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brasa.operators.staging import materialize
+
 VERSION_COLUMNS = ["snapshot_id", "snapshot_at", "operation"]
 
 
@@ -52,7 +54,7 @@ def snapshot_restore(spark: SparkSession, root: str, version: int, run_ts: dt.da
     """
     versions = read_versions(spark, root)
     newest = versions.agg(F.max("snapshot_id")).first()[0] or 0
-    staged = snapshot_as_of(versions, version).checkpoint(eager=True)
+    staged = materialize(snapshot_as_of(versions, version))
     write_version(staged, root, newest + 1, run_ts, "RESTORE")
     return snapshot_history(read_versions(spark, root))
 
@@ -72,9 +74,7 @@ def erase_subjects(spark: SparkSession, root: str, erase_ids: DataFrame, key: st
     )
     if not affected:
         return []
-    survivors = (
-        versions.filter(F.col("snapshot_id").isin(affected)).join(ids, key, "left_anti").checkpoint(eager=True)
-    )
+    survivors = materialize(versions.filter(F.col("snapshot_id").isin(affected)).join(ids, key, "left_anti"))
     kept = {r[0] for r in survivors.select("snapshot_id").distinct().collect()}
     if kept:
         survivors.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
@@ -99,6 +99,6 @@ def erase_subjects(spark: SparkSession, root: str, erase_ids: DataFrame, key: st
 def erase_from_table(spark: SparkSession, path: str, erase_ids: DataFrame, key: str) -> DataFrame:
     """Remove the given keys from a plain table: survivors are staged, then replace the table."""
     ids = erase_ids.select(F.col(key).alias(key)).distinct()
-    survivors = spark.read.parquet(path).join(ids, key, "left_anti").checkpoint(eager=True)
+    survivors = materialize(spark.read.parquet(path).join(ids, key, "left_anti"))
     survivors.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -32,3 +32,15 @@ class Lake:
 def lake_for(spark: SparkSession, name: str = "brasa-lake") -> Lake:
     """The lake under the session's shared folder."""
     return Lake(f"{shared_dir(spark)}/{name}")
+
+
+def read_layer(spark: SparkSession, lake: Lake, layer: str, table: str, fmt: str = "parquet"):
+    """A table of one layer, by name."""
+    return spark.read.format(fmt).load(lake.path(layer, table))
+
+
+def write_layer(df, lake: Lake, layer: str, table: str, fmt: str = "parquet", mode: str = "overwrite") -> str:
+    """Write a table into one layer, replacing data and schema by default; returns its path."""
+    path = lake.path(layer, table)
+    df.write.format(fmt).mode(mode).option("overwriteSchema", "true").save(path)
+    return path

@@ -99,3 +99,23 @@ def test_gated_publish_keeps_previous_table(spark, scratch):
     bad = gated_publish(spark.createDataFrame([(2, -5.0)], "k bigint, v double"), CONTRACT, path)
     assert not bad.published and bad.failures == [("negativo", "v", 1)]
     assert [tuple(r) for r in spark.read.parquet(path).collect()] == [(1, 1.0)]
+
+
+def test_normalize_strings_and_remap(spark):
+    from brasa.operators.cleanse import normalize_strings, remap_values
+
+    df = spark.createDataFrame([(1, " a ", "N/A"), (2, "--", "pagos")], "id bigint, x string, y string")
+    assert [tuple(r) for r in normalize_strings(df).orderBy("id").collect()] == [(1, "a", None), (2, None, "pagos")]
+    out = [r[0] for r in df.select(remap_values("y", {"pagos": "pago", "N/A": None})).orderBy(F.col("y")).collect()]
+    assert sorted(out, key=str) == sorted([None, "pago"], key=str)
+    strict = [r[0] for r in df.select(remap_values("x", {"--": "x"}, keep_unmatched=False)).collect()]
+    assert strict == [None, "x"]
+
+
+def test_layer_helpers(spark, scratch):
+    from brasa.sources.lake import Lake, read_layer, write_layer
+
+    lake = Lake(scratch)
+    write_layer(spark.createDataFrame([(1,)], "a bigint"), lake, "silver", "t")
+    write_layer(spark.createDataFrame([("x",)], "b string"), lake, "silver", "t")
+    assert read_layer(spark, lake, "silver", "t").columns == ["b"]

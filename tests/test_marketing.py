@@ -106,3 +106,14 @@ def test_role_masked_view(spark):
     masked = {r.id_cliente: r.email for r in marketing.role_masked_view(customers, False).collect()}
     assert masked == {1: "al****@x.test", 2: "****@x.test", 3: None}
     assert {r.email for r in marketing.role_masked_view(customers, True).collect()} == {"alex@x.test", "al@x.test", None}
+
+
+def test_key_deduplicated_tables_combine_with_except_all(spark, data_root):
+    import os
+
+    from brasa import entrypoints
+
+    source = os.path.join(data_root, "sf0.001")
+    left = entrypoints.silver_interaction(spark, source).drop("ingest_timestamp")
+    right = entrypoints.silver_interaction(spark, source).drop("ingest_timestamp")
+    assert left.exceptAll(right).count() == 0

@@ -53,9 +53,14 @@ def silver_cash_flow(spark: SparkSession, source_dir: str) -> DataFrame:
     return finance.silver_cash_flow(read_table(spark, source_dir, "fin_cash_flow"), run_time())
 
 
+def _ledger_for_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    _session(spark)
+    return finance.silver_cash_flow(read_table(spark, source_dir, "fin_cash_flow"), run_time(), compact=True)
+
+
 def cash_movements(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cash movements classified into income-statement groups with signed amounts."""
-    return finance.cash_movements(silver_cash_flow(spark, source_dir))
+    return finance.cash_movements(_ledger_for_products(spark, source_dir))
 
 
 def income_statement(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -65,7 +70,7 @@ def income_statement(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dim_cash_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     """Day calendar spanning the cash ledger."""
-    return finance.dim_cash_calendar(silver_cash_flow(spark, source_dir))
+    return finance.dim_cash_calendar(_ledger_for_products(spark, source_dir))
 
 
 def cleanse_required_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -81,7 +86,7 @@ def cash_movements_preview(spark: SparkSession, source_dir: str, n: int = 20) ->
 
 def finance_contract_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Contract violations of the calendar, movements and statement."""
-    silver = silver_cash_flow(spark, source_dir)
+    silver = _ledger_for_products(spark, source_dir)
     movements = finance.cash_movements(silver)
     return finance.finance_contract_check(
         finance.dim_cash_calendar(silver), movements, finance.income_statement(movements)
@@ -97,7 +102,7 @@ def cash_statement_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def contract_sla(spark: SparkSession, source_dir: str, now: dt.datetime | None = None) -> DataFrame:
     """Completeness and freshness warnings for the published finance products."""
-    silver = silver_cash_flow(spark, source_dir)
+    silver = _ledger_for_products(spark, source_dir)
     statement = finance.income_statement(finance.cash_movements(silver))
     return finance.contract_sla(statement, silver, now or run_time())
 
@@ -110,6 +115,16 @@ def _marketing_silver(spark: SparkSession, source_dir: str, table: str) -> DataF
     return marketing.MARKETING_SOURCES[table](read_table(spark, source_dir, table), run_time())
 
 
+def _customers_for_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    _session(spark)
+    return marketing.silver_customer(read_table(spark, source_dir, "crm_customer"), run_time(), compact=True)
+
+
+def _leads_for_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    _session(spark)
+    return marketing.silver_lead(read_table(spark, source_dir, "crm_lead"), run_time(), compact=True)
+
+
 def silver_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Strictly cleaned customers."""
     return _marketing_silver(spark, source_dir, "crm_customer")
@@ -153,20 +168,20 @@ def campaign_performance(spark: SparkSession, source_dir: str) -> DataFrame:
 def conversion_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily lead funnel by source and attributed campaign."""
     return marketing.conversion_funnel(
-        silver_lead(spark, source_dir), silver_customer(spark, source_dir), silver_interaction(spark, source_dir)
+        _leads_for_products(spark, source_dir), _customers_for_products(spark, source_dir), silver_interaction(spark, source_dir)
     )
 
 
 def customer_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer profile with first-lead source and reached interactions."""
     return marketing.customer_profile(
-        silver_customer(spark, source_dir), silver_lead(spark, source_dir), silver_interaction(spark, source_dir)
+        _customers_for_products(spark, source_dir), _leads_for_products(spark, source_dir), silver_interaction(spark, source_dir)
     )
 
 
 def role_masked_view(spark: SparkSession, source_dir: str, privileged: bool = False) -> DataFrame:
     """Customer e-mails as a non-privileged reader sees them (privileged=True shows them whole)."""
-    return marketing.role_masked_view(silver_customer(spark, source_dir), privileged)
+    return marketing.role_masked_view(_customers_for_products(spark, source_dir), privileged)
 
 
 def approx_leads_per_campaign(spark: SparkSession, source_dir: str) -> DataFrame:

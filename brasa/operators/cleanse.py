@@ -78,10 +78,23 @@ def dedup_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.groupBy(*keys).agg(*[F.first(c).alias(c) for c in others]).select(*df.columns)
 
 
-def dedup_exact(df: DataFrame, copy_key: tuple[str, ...] = ()) -> DataFrame:
-    """Remove rows identical in every column; with a copy key, rows sharing the key (which the source
-    guarantees to be identical) are reduced to one."""
-    return dedup_by_key(df, list(copy_key)) if copy_key else df.dropDuplicates()
+def row_digest(columns: list[str]) -> Column:
+    """SHA-256 of a whole row (as JSON, so NULL and '' differ): equal rows, equal digests."""
+    return F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in columns])), 256)
+
+
+def dedup_exact(df: DataFrame, copy_key: tuple[str, ...] = (), compact: bool = False) -> DataFrame:
+    """Remove rows identical in every column.
+
+    With a copy key, rows sharing the key (which the source guarantees to be identical) are reduced
+    to one.  With `compact`, rows are grouped by a digest of the whole row instead of by every
+    column, so a consumer that needs a few columns shuffles only the digest and those columns.
+    """
+    if copy_key:
+        return dedup_by_key(df, list(copy_key))
+    if compact:
+        return dedup_by_key(df.withColumn("__row", row_digest(df.columns)), ["__row"]).drop("__row")
+    return df.dropDuplicates()
 
 
 def stamp(df: DataFrame, run_ts: dt.datetime, name: str = "ingest_timestamp") -> DataFrame:
@@ -117,12 +130,14 @@ def strict_clean(
     run_ts: dt.datetime | None,
     extra_checks: dict[str, Column] | None = None,
     deduplicate: bool = True,
+    compact: bool = False,
 ) -> DataFrame:
     """Drop repeats, rows with any NULL, and rows whose listed columns fail to parse.
 
     A number fails when it is negative, a slug when it is a placeholder token ('' passes).
     `extra_checks` are further named predicates over the parsed row that must hold.  A stream that
-    de-duplicates on its own passes `deduplicate=False`; `run_ts=None` adds no load time.
+    de-duplicates on its own passes `deduplicate=False`; `run_ts=None` adds no load time;
+    `compact` de-duplicates by row digest (see `dedup_exact`).
     """
     columns = df.columns
     base = df.na.drop(how="any")
@@ -143,14 +158,16 @@ def strict_clean(
         # Key columns are ids that pass through unparsed, so the parsed key equals the raw key.
         out = dedup_by_key(valid.select(*columns), list(spec.copy_key))
     else:
-        survivors = valid.select(*[F.col(f"__raw_{c}").alias(c) for c in columns]).dropDuplicates()
+        survivors = dedup_exact(valid.select(*[F.col(f"__raw_{c}").alias(c) for c in columns]), compact=compact)
         out = survivors.select(*_parsed_and_checks(survivors, spec)[0])
     return out if run_ts is None else stamp(out, run_ts)
 
 
-def lenient_clean(df: DataFrame, spec: ColumnSpec, run_ts: dt.datetime, null_negatives: bool = False) -> DataFrame:
+def lenient_clean(
+    df: DataFrame, spec: ColumnSpec, run_ts: dt.datetime, null_negatives: bool = False, compact: bool = False
+) -> DataFrame:
     """Drop repeats and keep every row; a value that fails to parse (or a placeholder slug) is NULL."""
-    base = dedup_exact(df)
+    base = dedup_exact(df, spec.copy_key, compact)
     cols = []
     for name in base.columns:
         value = spec.parsed(name)
@@ -166,7 +183,7 @@ def lenient_clean(df: DataFrame, spec: ColumnSpec, run_ts: dt.datetime, null_neg
 
 
 def required_clean(
-    df: DataFrame, spec: ColumnSpec, required: list[str], unsigned: list[str], columns: list[str]
+    df: DataFrame, spec: ColumnSpec, required: list[str], unsigned: list[str], columns: list[str], compact: bool = True
 ) -> DataFrame:
     """Drop repeats, parse, drop rows with a NULL required column, and make `unsigned` columns absolute.
 
@@ -193,7 +210,7 @@ def required_clean(
     for name in required:
         cond = cond & F.col(name).isNotNull()
     survivors = staged.filter(cond).select(*[F.col(f"__raw_{c}").alias(c) for c in raw_cols])
-    deduped = dedup_exact(survivors, spec.copy_key)
+    deduped = dedup_exact(survivors, spec.copy_key, compact)
     return deduped.select(*parse(deduped)).select(*columns)
 
 

@@ -91,9 +91,13 @@ CALENDAR_CONTRACT = Contract(
 )
 
 
-def silver_cash_flow(raw: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """Typed ledger: every de-duplicated row kept, values that do not parse become NULL."""
-    return lenient_clean(raw, LEDGER_SPEC, run_ts)
+def silver_cash_flow(raw: DataFrame, run_ts: dt.datetime, compact: bool = False) -> DataFrame:
+    """Typed ledger: every de-duplicated row kept, values that do not parse become NULL.
+
+    Products that read only some ledger columns pass `compact=True`: repeats are then found by a
+    digest of the raw row, and the free-text columns they do not use are never shuffled.
+    """
+    return lenient_clean(raw, LEDGER_SPEC, run_ts, compact=compact)
 
 
 def statement_group(reference_type) -> F.Column:

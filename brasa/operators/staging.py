@@ -2,19 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once and keep it in the shared checkpoint folder, cutting its lineage.
 
-    The rows are cached while the checkpoint is written, so the plan is computed once rather than
-    once for the action and again for the checkpoint files; the cache is dropped afterwards.  A lost
-    executor then recomputes from the checkpoint, not from the sources.
+    An eager checkpoint writes the rows while computing them (one pass, no cache needed).  Later
+    plans start from the checkpoint files, so they stay shallow, and a lost executor recomputes
+    from the checkpoint, not from the sources.
     """
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
+    return df.checkpoint(eager=True)

@@ -12,7 +12,6 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ColumnOrName = str
 
 _IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 

@@ -89,3 +89,31 @@ def test_preview_order(spark):
     ]
     mov = finance.cash_movements(finance.silver_cash_flow(ledger(spark, rows), RUN))
     assert [r.id_fluxo for r in finance.movements_preview(mov, 2).collect()] == [3, 1]
+
+
+def test_sla_warnings(spark):
+    statement = spark.createDataFrame([("2024-01",), (None,)], "ano_mes string")
+    silver = spark.createDataFrame([(dt.datetime(2024, 1, 1, 0, 0),)], "ingest_timestamp timestamp")
+    out = {r.checagem: (r.valor, r.ok) for r in finance.contract_sla(statement, silver, dt.datetime(2024, 1, 2, 1, 0)).collect()}
+    assert out == {"completeness": (50.0, False), "freshness": (25.0, False)}
+    empty = {r.checagem: (r.valor, r.ok) for r in finance.contract_sla(statement.limit(0), silver, dt.datetime(2024, 1, 1, 6, 0)).collect()}
+    assert empty == {"completeness": (None, False), "freshness": (6.0, True)}
+
+
+def test_refresh_publishes_then_keeps_previous_statement(spark, scratch):
+    from brasa.sources.lake import Lake
+
+    lake = Lake(scratch)
+    good = _revenue_rows(30, "2024-01", 0) + [(500, "2024-01-05", "saida", "x", "100.00", None, None, None, None, "compra_insumo")]
+    run = finance.cash_statement_refresh(ledger(spark, good), lake, RUN)
+    assert all(r.published for r in run.results)
+    first = [tuple(r) for r in spark.read.parquet(run.statement_path).collect()]
+    assert first == [tuple(r) for r in finance.income_statement(finance.cash_movements(finance.silver_cash_flow(ledger(spark, good), RUN))).collect()]
+
+    bad = good + [(501, "2024-02-05", "saida", "x", "-7,00", None, None, None, None, "compra_insumo")]
+    rerun = finance.cash_statement_refresh(ledger(spark, bad), lake, RUN)
+    by_product = {r.product: r for r in rerun.results}
+    assert by_product["cash_movements"].failures == [("negativo", "valor", 1)]
+    assert not by_product["income_statement"].published
+    assert by_product["dim_cash_calendar"].published
+    assert [tuple(r) for r in spark.read.parquet(rerun.statement_path).collect()] == first

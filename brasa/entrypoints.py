@@ -48,9 +48,11 @@ def read_published(spark: SparkSession, path: str, contract: Contract) -> DataFr
 
 
 def silver_cash_flow(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Typed cash ledger keeping every de-duplicated row."""
+    """Typed cash ledger keeping every de-duplicated row, written to the silver layer (replacing it)."""
     _session(spark)
-    return finance.silver_cash_flow(read_table(spark, source_dir, "fin_cash_flow"), run_time())
+    path = lake_for(spark).path("silver", "fin_cash_flow")
+    finance.silver_cash_flow(read_table(spark, source_dir, "fin_cash_flow"), run_time()).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def _ledger_for_products(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -226,31 +228,38 @@ def hr_value_typing(spark: SparkSession, source_dir: str) -> DataFrame:
     return people_silver.hr_value_typing(read_table(spark, source_dir, "hr_employee"))
 
 
+def _published(spark: SparkSession, validated: DataFrame, table: str) -> DataFrame:
+    """Write valid rows to silver and the others to quarantine; return every row with its reasons."""
+    counts, staged = people_jobs.publish_validated(validated, table, lake_for(spark), run_time())
+    log.info("%s: %s valid, %s quarantined", counts.table, counts.valid, counts.quarantined)
+    return staged
+
+
 def silver_site(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Validated sites with reasons for rejected rows."""
+    """Validated sites with reasons for rejected rows; valid rows to silver, the others to quarantine."""
     _session(spark)
-    return people_silver.validate_site(read_table(spark, source_dir, "hr_site"))
+    return _published(spark, people_silver.validate_site(read_table(spark, source_dir, "hr_site")), "unidade_restaurante")
 
 
 def silver_role(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Validated job roles with reasons for rejected rows."""
+    """Validated job roles with reasons; valid rows to silver, the others to quarantine."""
     _session(spark)
-    return people_silver.validate_role(read_table(spark, source_dir, "hr_role"))
+    return _published(spark, people_silver.validate_role(read_table(spark, source_dir, "hr_role")), "cargo")
 
 
 def silver_department(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Validated departments (a department of a rejected site is rejected)."""
-    return validated_people(spark, source_dir, materialize=False).department
+    """Validated departments (a department of a rejected site is rejected); written like the others."""
+    return _published(spark, validated_people(spark, source_dir, materialize=False).department, "departamento")
 
 
 def silver_employee(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Validated employees with all reasons for rejected rows."""
-    return validated_people(spark, source_dir, materialize=False).employee
+    """Validated employees with all reasons; valid rows to silver, the others to quarantine."""
+    return _published(spark, validated_people(spark, source_dir, materialize=False).employee, "colaborador")
 
 
 def silver_absence(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Validated absences with inclusive day counts."""
-    return validated_people(spark, source_dir, materialize=False).absence
+    """Validated absences with inclusive day counts; valid rows to silver, the others to quarantine."""
+    return _published(spark, validated_people(spark, source_dir, materialize=False).absence, "ausencia")
 
 
 def _valid(spark: SparkSession, source_dir: str, materialize: bool = True) -> people_silver.PeopleSilver:
@@ -366,8 +375,10 @@ def quarantine_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The combined people data-quality report."""
-    return quality.quality_report(validated_people(spark, source_dir), run_time())
+    """The combined people data-quality report, written as a gold table."""
+    path = lake_for(spark).path("gold", "quality_report")
+    quality.quality_report(validated_people(spark, source_dir), run_time()).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def people_silver_refresh(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -34,7 +34,12 @@ class ValidationCount:
     quarantined: int
 
 
-def _publish_validated(validated: DataFrame, table: str, lake: Lake, run_ts: dt.datetime) -> ValidationCount:
+def publish_validated(validated: DataFrame, table: str, lake: Lake, run_ts: dt.datetime) -> tuple[ValidationCount, DataFrame]:
+    """Write a validated table's valid rows to silver and the others to quarantine.
+
+    The validated table is complete (checkpointed) before either write; returns the counts and the
+    checkpointed table.
+    """
     staged = materialize(validated)
     counts = staged.agg(
         F.count_if(F.col(REASON_COLUMN).isNull()).alias("v"), F.count_if(F.col(REASON_COLUMN).isNotNull()).alias("q")
@@ -43,7 +48,11 @@ def _publish_validated(validated: DataFrame, table: str, lake: Lake, run_ts: dt.
     stamp_silver(valid, table, run_ts).write.mode("overwrite").parquet(lake.path("silver", table))
     stamp_quarantine(rejected, table, run_ts).write.mode("overwrite").parquet(lake.path("quarantine", table))
     log.info("%s: %s valid, %s quarantined", table, counts["v"], counts["q"])
-    return ValidationCount(table, counts["v"], counts["q"])
+    return ValidationCount(table, counts["v"], counts["q"]), staged
+
+
+def _publish_validated(validated: DataFrame, table: str, lake: Lake, run_ts: dt.datetime) -> ValidationCount:
+    return publish_validated(validated, table, lake, run_ts)[0]
 
 
 def read_valid(spark: SparkSession, lake: Lake, table: str) -> DataFrame:

@@ -87,11 +87,11 @@ def cash_movements_preview(spark: SparkSession, source_dir: str, n: int = 20) ->
 
 
 def finance_contract_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Contract violations of the calendar, movements and statement."""
+    """Contract violations of the calendar, movements and statement; products without one are written."""
     silver = _ledger_for_products(spark, source_dir)
     movements = finance.cash_movements(silver)
-    return finance.finance_contract_check(
-        finance.dim_cash_calendar(silver), movements, finance.income_statement(movements)
+    return finance.publish_checked_products(
+        finance.dim_cash_calendar(silver), movements, finance.income_statement(movements), lake_for(spark)
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from brasa.functions.calendar import date_parts, day_spine
 from brasa.functions.text import SLUG_NULL_TOKENS_FINANCE
 from brasa.operators.cleanse import ColumnSpec, lenient_clean, required_clean
-from brasa.operators.contracts import Contract, PublishResult, gated_publish, violations
+from brasa.operators.contracts import VIOLATION_SCHEMA, Contract, PublishResult, gated_publish, violations
 from brasa.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -220,6 +220,19 @@ def finance_contract_check(calendar: DataFrame, movements: DataFrame, statement:
     )
 
 
+def publish_checked_products(calendar: DataFrame, movements: DataFrame, statement: DataFrame, lake: Lake) -> DataFrame:
+    """Check the three finance products and write each to gold only when no violation concerns it.
+
+    Returns the violations (one row per failing product, check and column; none when all pass).
+    """
+    spark = calendar.sparkSession
+    rows = []
+    for df, contract in ((calendar, CALENDAR_CONTRACT), (movements, MOVEMENTS_CONTRACT), (statement, STATEMENT_CONTRACT)):
+        result = gated_publish(df, contract, lake.path("gold", contract.product))
+        rows += [(contract.product, check, column, int(quantity)) for check, column, quantity in result.failures]
+    return spark.createDataFrame(rows, VIOLATION_SCHEMA)
+
+
 @dataclass
 class FinanceRun:
     results: list[PublishResult]

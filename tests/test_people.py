@@ -119,3 +119,14 @@ def test_dim_date_covers_whole_years(spark):
     bounds = cal.agg(F.min("data"), F.max("data"), F.count(F.lit(1))).first()
     assert (bounds[0], bounds[1], bounds[2]) == (dt.date(2023, 1, 1), dt.date(2025, 12, 31), 1096)
     assert cal.filter(F.col("data") == F.lit(dt.date(2024, 1, 1))).first().dia_semana == "Mon"
+
+
+def test_lineage_landing_hash(spark):
+    import hashlib
+
+    raw = spark.createDataFrame([(1, None, "x"), (1, "", "x"), (2, "a", None)], "id bigint, a string, b string")
+    rows = people_silver.lineage_landing(raw, "colaborador", dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)).collect()
+    expected = [hashlib.sha256(b"1||||x").hexdigest(), hashlib.sha256(b"1||||x").hexdigest(), hashlib.sha256(b"2||a||").hexdigest()]
+    assert [r.hash_linha for r in rows] == expected
+    assert {(r.fonte_origem, r.camada) for r in rows} == {("colaborador", "bronze")}
+    assert len({r.data_ingestao for r in rows}) == 1

@@ -62,12 +62,15 @@ def mask_email(c: str, keep: int = 2, stars: str = "***") -> Column:
     )
 
 
-def mask_email_hidden(c: str, keep: int = 2, stars: str = "****") -> Column:
-    """Reader-facing mask: `keep` characters + stars + '@domain'; a user part of `keep` characters or
-    fewer shows only the stars, so nothing is revealed whole.  NULL stays NULL."""
-    x = sql(c)
+def mask_email_hidden_sql(x: str, keep: int = 2, stars: str = "****") -> str:
     at = f"instr({x}, '@')"
     user = f"CASE WHEN {at} > 0 THEN substring({x}, 1, {at} - 1) ELSE {x} END"
     domain = f"CASE WHEN {at} > 0 THEN substring({x}, {at} + 1) ELSE '' END"
     shown = f"CASE WHEN length({user}) <= {keep} THEN '' ELSE substring({user}, 1, {keep}) END"
-    return expr(f"CASE WHEN {x} IS NOT NULL THEN concat({shown}, {lit(stars + '@')}, {domain}) END")
+    return f"CASE WHEN {x} IS NOT NULL THEN concat({shown}, {lit(stars + '@')}, {domain}) END"
+
+
+def mask_email_hidden(c: str, keep: int = 2, stars: str = "****") -> Column:
+    """Reader-facing mask: `keep` characters + stars + '@domain'; a user part of `keep` characters or
+    fewer shows only the stars, so nothing is revealed whole.  NULL stays NULL."""
+    return expr(mask_email_hidden_sql(sql(c), keep, stars))

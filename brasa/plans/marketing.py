@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brasa.functions.documents import mask_email_hidden
+from brasa.functions.documents import mask_email_hidden, mask_email_hidden_sql
 from brasa.functions.parse import COMMERCE_DATE_FORMATS, parse_date, parse_signed_count
 from brasa.functions.ratios import round_half_up
 from brasa.functions.text import replace_literal, slugify
@@ -266,6 +266,18 @@ def role_masked_view(customer: DataFrame, privileged: bool) -> DataFrame:
     return customer.select("id_cliente", email.alias("email"))
 
 
+def register_email_mask(spark, name: str = "email_mask") -> None:
+    """Register a session SQL function `name(email, privileged)` with the same masking as the view.
+
+    It is a SQL function, so Spark inlines its body into each query; no Python runs per row.
+    """
+    body = mask_email_hidden_sql("email")
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(email STRING, privileged BOOLEAN) RETURNS STRING "
+        f"RETURN CASE WHEN privileged THEN email ELSE {body} END"
+    )
+
+
 def approx_leads_per_campaign(interaction: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Per campaign and month: exact interaction count and a HyperLogLog++ estimate of distinct leads."""
     return interaction.groupBy("id_campanha", F.date_format("data_hora", "yyyy-MM").alias("ano_mes")).agg(

@@ -117,3 +117,12 @@ def test_key_deduplicated_tables_combine_with_except_all(spark, data_root):
     left = entrypoints.silver_interaction(spark, source).drop("ingest_timestamp")
     right = entrypoints.silver_interaction(spark, source).drop("ingest_timestamp")
     assert left.exceptAll(right).count() == 0
+
+
+def test_email_mask_sql_function(spark):
+    marketing.register_email_mask(spark)
+    rows = spark.sql(
+        "SELECT email_mask('alex@x.test', false) AS a, email_mask('al@x.test', false) AS b, "
+        "email_mask('alex@x.test', true) AS c, email_mask(CAST(NULL AS STRING), false) AS d"
+    ).first()
+    assert tuple(rows) == ("al****@x.test", "****@x.test", "alex@x.test", None)

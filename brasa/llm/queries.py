@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from brasa.llm.boilerplate import drop_site_boilerplate
 from brasa.llm.decontaminate import find_leaks
 from brasa.llm.hamming import nearest_codes, sign_code
+from brasa.llm.jaccard import near_duplicates
 from brasa.llm.language import fit_language, identify_language
 from brasa.llm.licenses import fit_licenses, scan_licenses
 from brasa.llm.packing import pack_pieces, token_pieces
@@ -73,3 +74,8 @@ def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document and benchmark item whose text it holds, up to a fifth of the item's words edited."""
     return find_leaks(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their four-word shingles."""
+    return near_duplicates(read_table(spark, source_dir, "documents"), size=4, percent=85)

@@ -22,8 +22,10 @@ from brasa.llm.components import connected_components
 from brasa.llm.selection import with_keys
 from brasa.operators.staging import materialize
 
-#: Candidates that each document tries in one round, best first, before its groups are formed anew.
-STAR_ROUNDS = 3
+#: Rounds in which each document tries the head of one of its groups, before groups are searched whole.
+STAR_ROUNDS = 2
+#: Documents on either side of a tile when a group is searched whole.
+TILE_ROWS = 512
 
 
 def shingle_sets(text: pa.Array, size: int) -> list[np.ndarray]:
@@ -93,20 +95,96 @@ class Tiles:
         return (np.concatenate(keys), np.concatenate(owners)) if keys else (np.empty(0, np.uint64), np.empty(0, np.int64))
 
 
+def bitmap(shingles: np.ndarray) -> np.ndarray:
+    """A bit for each shingle's hash, in at least eight times as many bits; 64 to a word."""
+    bits = np.zeros(1 << max(6, int(8 * len(shingles)).bit_length()), bool)
+    bits[(shingles & np.uint64(len(bits) - 1)).astype(np.int64)] = True
+    return np.packbits(bits, bitorder="little").view(np.uint64)
+
+
+def folded(bits: np.ndarray, words: int) -> np.ndarray:
+    """A bitmap brought to fewer words: the same that a smaller bitmap would have had."""
+    return np.bitwise_or.reduce(bits.reshape(-1, words), axis=0)
+
+
+def _may_link(total: np.ndarray, differing: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets of `total` shingles can be similar enough if that many bits of theirs differ."""
+    return 100 * (total - differing) >= percent * (total + differing)
+
+
 def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     """Whether 100 * intersection >= percent * union."""
     total = len(a) + len(b)
-    bits = 1 << max(6, int(2 * total - 1).bit_length())
-    maps = np.zeros((2, bits), bool)
-    maps[0, (a & np.uint64(bits - 1)).astype(np.int64)] = True
-    maps[1, (b & np.uint64(bits - 1)).astype(np.int64)] = True
-    most = (total - np.count_nonzero(maps[0] ^ maps[1])) // 2
-    if 100 * most < percent * (total - most):
+    maps = [bitmap(a), bitmap(b)]
+    words = min(map(len, maps))
+    if not _may_link(total, int(np.bitwise_count(folded(maps[0], words) ^ folded(maps[1], words)).sum()), percent):
         return False
     both = len(np.intersect1d(a, b, assume_unique=True))
     return 100 * both >= percent * (total - both)
 
 
+def _tile_candidates(tile: dict[str, np.ndarray], percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids of all pairs between a tile's sides that bit counts can't rule out and nothing connects yet."""
+    words = min(len(b) for b in tile["bits"]) // 8
+    maps = np.stack([folded(np.frombuffer(b, np.uint64), words) for b in tile["bits"]])
+    ids, sizes, component, side = tile["id"], tile["size"].astype(np.int64), tile["component"], tile["side"]
+    left, right = np.flatnonzero(side <= 1), np.flatnonzero(side >= 1)
+    step = max(1, 2_000_000 // max(1, len(right) * words))
+    for a in range(0, len(left), step):
+        rows = left[a : a + step]
+        differing = np.bitwise_count(maps[rows][:, None, :] ^ maps[right][None, :, :]).sum(axis=2, dtype=np.int64)
+        open_ = (component[rows][:, None] != component[right][None, :]) & _may_link(sizes[rows][:, None] + sizes[right][None, :], differing, percent)
+        i, j = np.nonzero(open_)
+        x, y = ids[rows[i]], ids[right[j]]
+        yield np.minimum(x, y), np.maximum(x, y)
+
+
+def _group_candidates(open_: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """All pairs (`a`, `b`) of documents that share a key, may be similar and aren't connected yet.
+
+    Groups are cut, by size, into blocks of TILE_ROWS; each pair of blocks is a tile of its own.
+    """
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array([bitmap(s).tobytes() for s in shingle_sets(part.column("text"), size)], pa.binary())], names=["id", "bits"])
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+
+        def candidates(rows: pa.Table) -> pa.RecordBatch:
+            names = ("id", "size", "component", "side", "key", "i", "j")
+            columns = {c: rows.column(c).to_numpy() for c in names}
+            bits = rows.column("bits").to_pylist()
+            new = np.any([np.diff(columns[c]) != 0 for c in ("key", "i", "j")], axis=0)
+            cuts = [0, *(np.flatnonzero(new) + 1).tolist(), len(bits)]
+            found = [(np.empty(0, np.int64),) * 2]
+            for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+                found += _tile_candidates({c: columns[c][a:b] for c in names[:4]} | {"bits": bits[a:b]}, percent)
+            pairs = np.unique(np.concatenate([np.stack(f, axis=1) for f in found]), axis=0)
+            return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            held.append(batch)
+            rows = pa.Table.from_batches(held)
+            last = [rows.column(c).to_numpy() for c in ("key", "i", "j")]
+            done = int(np.flatnonzero(np.any([c != c[-1] for c in last], axis=0))[-1]) + 1 if any((c != c[-1]).any() for c in last) else 0
+            if done:
+                yield candidates(rows.slice(0, done))
+            held = rows.slice(done).to_batches()
+        if held:
+            yield candidates(pa.Table.from_batches(held))
+
+    group = Window.partitionBy("key")
+    placed = open_.withColumn("block", F.floor((F.row_number().over(group.orderBy("size", "id")) - 1) / TILE_ROWS)).withColumn("last", F.max("block").over(group))
+    tiled = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), "last")))
+    tiled = tiled.select("key", "id", "size", "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), F.expr("case when block < other then 0 when block = other then 1 else 2 end").alias("side"))
+    signed = tiled.join(texts.mapInArrow(sign, "id long, bits binary"), "id")
+    return signed.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j").mapInArrow(search, "a long, b long").distinct()
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (`a`, `b`) whose texts are similar."""
     left, right = texts.toDF("a", "text_a"), texts.toDF("b", "text_b")
@@ -125,8 +203,8 @@ def _join_groups(members: DataFrame, texts: DataFrame, size: int, percent: int)
     """Links that connect all similar documents which share a key.
 
     In each round every document tries the head of a group it shares most keys with, unless they are
-    connected already.  Groups that are connected as a whole are done; after some rounds all pairs
-    left in the others are tried.
+    connected already.  Groups that are connected as a whole are done; after some rounds the others
+    are searched whole.
     """
     spark = members.sparkSession
     links = spark.createDataFrame([], "a long, b long")
@@ -139,9 +217,7 @@ def _join_groups(members: DataFrame, texts: DataFrame, size: int, percent: int)
             tried = open_.withColumn("head", head).where("head.component <> component").groupBy("id", F.col("head.id").alias("head")).agg(F.count("*").alias("n"))
             pairs = tried.groupBy("id").agg(F.max_by("head", F.struct("n", "head")).alias("a")).select("a", F.col("id").alias("b"))
         else:
-            other = open_.select("key", F.col("id").alias("a"), F.col("component").alias("other"), F.col("size").alias("other_size"))
-            fits = f"other < component and 100 * least(size, other_size) >= {percent} * greatest(size, other_size)"
-            pairs = open_.join(other, "key").where(fits).select("a", F.col("id").alias("b")).distinct()
+            pairs = _group_candidates(open_, texts, size, percent)
         found = materialize(_verified(pairs, texts, size, percent))
         if round_ and found.isEmpty():
             continue

@@ -14,6 +14,7 @@ from brasa.llm.jaccard import near_duplicates
 from brasa.llm.language import fit_language, identify_language
 from brasa.llm.licenses import fit_licenses, scan_licenses
 from brasa.llm.packing import pack_pieces, token_pieces
+from brasa.llm.passages import remove_repeated_passages
 from brasa.llm.quality import fit_quality, score_quality
 from brasa.llm.tokens import count_tokens
 from brasa.sources.tables import read_table
@@ -79,3 +80,8 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that share at least 85% of their four-word shingles."""
     return near_duplicates(read_table(spark, source_dir, "documents"), size=4, percent=85)
+
+
+def unrepeated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur more than once."""
+    return remove_repeated_passages(read_table(spark, source_dir, "documents")).drop("kept")

@@ -96,8 +96,8 @@ class Tiles:
 
 
 def bitmap(shingles: np.ndarray) -> np.ndarray:
-    """A bit for each shingle's hash, in at least eight times as many bits; 64 to a word."""
-    bits = np.zeros(1 << max(6, int(8 * len(shingles)).bit_length()), bool)
+    """A bit for each shingle's hash, in two to eight times as many bits (the fewer, the more shingles)."""
+    bits = np.zeros(1 << max(6, max(min(8 * len(shingles), 2047), 2 * len(shingles)).bit_length()), bool)
     bits[(shingles & np.uint64(len(bits) - 1)).astype(np.int64)] = True
     return np.packbits(bits, bitorder="little").view(np.uint64)
 
@@ -202,8 +202,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
 def _join_groups(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Links that connect all similar documents which share a key.
 
-    In each round every document tries the head of a group it shares most keys with, unless they are
-    connected already.  Groups that are connected as a whole are done; after some rounds the others
+    In each round every document tries the group head it shares most keys with (three at least), unless
+    they are connected already.  Groups that are connected as a whole are done; after some rounds the others
     are searched whole.
     """
     spark = members.sparkSession
@@ -214,7 +214,7 @@ def _join_groups(members: DataFrame, texts: DataFrame, size: int, percent: int)
         if round_ < STAR_ROUNDS:
             order = F.xxhash64("id", F.lit(round_)) if round_ else F.col("id")
             head = F.min(F.struct(order.alias("order"), "id", "component")).over(group)
-            tried = open_.withColumn("head", head).where("head.component <> component").groupBy("id", F.col("head.id").alias("head")).agg(F.count("*").alias("n"))
+            tried = open_.withColumn("head", head).where("head.component <> component").groupBy("id", F.col("head.id").alias("head")).agg(F.sum("keys").alias("n")).where("n > 2")
             pairs = tried.groupBy("id").agg(F.max_by("head", F.struct("n", "head")).alias("a")).select("a", F.col("id").alias("b"))
         else:
             pairs = _group_candidates(open_, texts, size, percent)
@@ -272,7 +272,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
 
     group = Window.partitionBy("key")
     dealt = source.mapInArrow(deal, "key long, id long, size int")
-    members = materialize(dealt.withColumn("low", F.min("id").over(group)).withColumn("high", F.max("id").over(group)).where("low < high").drop("low", "high"))
+    spread = dealt.withColumn("low", F.min("id").over(group)).withColumn("high", F.max("id").over(group)).withColumn("held", F.count("*").over(group)).withColumn("all", F.bit_xor(F.xxhash64("id")).over(group))
+    # Similar documents agree on many buckets; groups with the same members are one group.
+    members = materialize(spread.where("low < high").groupBy(F.xxhash64("held", "all").alias("key"), "id", "size").agg(F.count("*").alias("keys")))
     texts = materialize(with_keys(source, members.select("id"), "id"))
     copies = sizes.where("size > 0").groupBy("size", "digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
     same = sizes.join(copies, ["size", "digest"]).where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -50,7 +51,7 @@ def read_published(spark: SparkSession, path: str, contract: Contract) -> DataFr
 def silver_cash_flow(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed cash ledger keeping every de-duplicated row, written to the silver layer (replacing it)."""
     _session(spark)
-    path = lake_for(spark).path("silver", "fin_cash_flow")
+    path = lake_for(spark, source_dir).path("silver", "fin_cash_flow")
     finance.silver_cash_flow(read_table(spark, source_dir, "fin_cash_flow"), run_time()).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -91,14 +92,14 @@ def finance_contract_check(spark: SparkSession, source_dir: str) -> DataFrame:
     silver = _ledger_for_products(spark, source_dir)
     movements = finance.cash_movements(silver)
     return finance.publish_checked_products(
-        finance.dim_cash_calendar(silver), movements, finance.income_statement(movements), lake_for(spark)
+        finance.dim_cash_calendar(silver), movements, finance.income_statement(movements), lake_for(spark, source_dir, "brasa-checked")
     )
 
 
 def cash_statement_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whole gated finance job; returns the published monthly statement."""
     _session(spark)
-    run = finance.cash_statement_refresh(read_table(spark, source_dir, "fin_cash_flow"), lake_for(spark), run_time())
+    run = finance.cash_statement_refresh(read_table(spark, source_dir, "fin_cash_flow"), lake_for(spark, source_dir), run_time())
     return read_published(spark, run.statement_path, finance.STATEMENT_CONTRACT)
 
 
@@ -202,7 +203,7 @@ def marketing_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whole marketing job; returns one row per product: rows and whether it was published."""
     _session(spark)
     raw = {name: read_table(spark, source_dir, name) for name in marketing.MARKETING_SOURCES}
-    results = marketing.marketing_refresh(raw, lake_for(spark), run_time())
+    results = marketing.marketing_refresh(raw, lake_for(spark, source_dir), run_time())
     return spark.createDataFrame(
         [(r.product, int(r.rows), bool(r.published)) for r in results], "produto string, linhas bigint, publicado boolean"
     )
@@ -228,9 +229,9 @@ def hr_value_typing(spark: SparkSession, source_dir: str) -> DataFrame:
     return people_silver.hr_value_typing(read_table(spark, source_dir, "hr_employee"))
 
 
-def _published(spark: SparkSession, validated: DataFrame, table: str) -> DataFrame:
+def publish_rows(spark: SparkSession, source_dir: str, validated: DataFrame, table: str) -> DataFrame:
     """Write valid rows to silver and the others to quarantine; return every row with its reasons."""
-    counts, staged = people_jobs.publish_validated(validated, table, lake_for(spark), run_time())
+    counts, staged = people_jobs.publish_validated(validated, table, lake_for(spark, source_dir), run_time())
     log.info("%s: %s valid, %s quarantined", counts.table, counts.valid, counts.quarantined)
     return staged
 
@@ -238,28 +239,28 @@ def _published(spark: SparkSession, validated: DataFrame, table: str) -> DataFra
 def silver_site(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validated sites with reasons for rejected rows; valid rows to silver, the others to quarantine."""
     _session(spark)
-    return _published(spark, people_silver.validate_site(read_table(spark, source_dir, "hr_site")), "unidade_restaurante")
+    return publish_rows(spark, source_dir, people_silver.validate_site(read_table(spark, source_dir, "hr_site")), "unidade_restaurante")
 
 
 def silver_role(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validated job roles with reasons; valid rows to silver, the others to quarantine."""
     _session(spark)
-    return _published(spark, people_silver.validate_role(read_table(spark, source_dir, "hr_role")), "cargo")
+    return publish_rows(spark, source_dir, people_silver.validate_role(read_table(spark, source_dir, "hr_role")), "cargo")
 
 
 def silver_department(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validated departments (a department of a rejected site is rejected); written like the others."""
-    return _published(spark, validated_people(spark, source_dir, materialize=False).department, "departamento")
+    return publish_rows(spark, source_dir, validated_people(spark, source_dir, materialize=False).department, "departamento")
 
 
 def silver_employee(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validated employees with all reasons; valid rows to silver, the others to quarantine."""
-    return _published(spark, validated_people(spark, source_dir, materialize=False).employee, "colaborador")
+    return publish_rows(spark, source_dir, validated_people(spark, source_dir, materialize=False).employee, "colaborador")
 
 
 def silver_absence(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validated absences with inclusive day counts; valid rows to silver, the others to quarantine."""
-    return _published(spark, validated_people(spark, source_dir, materialize=False).absence, "ausencia")
+    return publish_rows(spark, source_dir, validated_people(spark, source_dir, materialize=False).absence, "ausencia")
 
 
 def _valid(spark: SparkSession, source_dir: str, materialize: bool = True) -> people_silver.PeopleSilver:
@@ -376,14 +377,14 @@ def quarantine_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The combined people data-quality report, written as a gold table."""
-    path = lake_for(spark).path("gold", "quality_report")
+    path = lake_for(spark, source_dir).path("gold", "quality_report")
     quality.quality_report(validated_people(spark, source_dir), run_time()).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def people_silver_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whole validation job: bronze with lineage, then silver and quarantine, parents first."""
-    counts = people_jobs.people_silver_refresh(_people_raw(spark, source_dir), lake_for(spark), run_time())
+    counts = people_jobs.people_silver_refresh(_people_raw(spark, source_dir), lake_for(spark, source_dir), run_time())
     return spark.createDataFrame(
         [(c.table, int(c.valid), int(c.quarantined)) for c in counts], "tabela string, validos bigint, quarentena bigint"
     )
@@ -392,14 +393,14 @@ def people_silver_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 def people_star_refresh(spark: SparkSession, source_dir: str, as_of: dt.date = REPORTING_AS_OF) -> DataFrame:
     """Validation, then the people dimensions and facts written to gold; one row per written table."""
     people_silver_refresh(spark, source_dir)
-    written = people_jobs.people_star_refresh(spark, lake_for(spark), as_of)
+    written = people_jobs.people_star_refresh(spark, lake_for(spark, source_dir), as_of)
     return spark.createDataFrame([(n, int(c)) for n, c in written], "tabela string, linhas bigint")
 
 
 def people_kpi_refresh(spark: SparkSession, source_dir: str, as_of: dt.date = REPORTING_AS_OF) -> DataFrame:
     """Validation, star schema and the gated indicators; returns the published executive panel."""
     people_star_refresh(spark, source_dir, as_of)
-    lake = lake_for(spark)
+    lake = lake_for(spark, source_dir)
     people_jobs.people_kpi_refresh(spark, lake)
     return read_published(spark, lake.path("gold", "executive_panel"), people_gold.PANEL_CONTRACT)
 
@@ -419,7 +420,7 @@ def staff_tax_id_masking(spark: SparkSession, source_dir: str) -> DataFrame:
 def raw_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land all source tables unchanged with a plain copy; rows written per table."""
     _session(spark)
-    results = landing.raw_landing({n: read_table(spark, source_dir, n) for n in ALL_TABLES}, lake_for(spark))
+    results = landing.raw_landing({n: partial(read_table, spark, source_dir, n) for n in ALL_TABLES}, lake_for(spark, source_dir))
     return spark.createDataFrame(
         [(r.table, int(r.rows), int(r.copy_rows)) for r in results], "tabela string, linhas bigint, linhas_copia bigint"
     )
@@ -428,7 +429,7 @@ def raw_landing(spark: SparkSession, source_dir: str) -> DataFrame:
 def lineage_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     """The employee table landed with row hash, load time, source and layer."""
     _session(spark)
-    lake = lake_for(spark)
+    lake = lake_for(spark, source_dir)
     landed = people_silver.lineage_landing(read_table(spark, source_dir, "hr_employee"), "colaborador", run_time())
     rows = landing.write_counted(landed, lake.path("bronze", "colaborador"))
     log.info("landed colaborador: %s rows", rows)
@@ -438,7 +439,7 @@ def lineage_landing(spark: SparkSession, source_dir: str) -> DataFrame:
 def portable_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """The campaign table exported as all-text columns under portable names."""
     _session(spark)
-    return landing.portable_export(read_table(spark, source_dir, "crm_campaign"), lake_for(spark).path("export", "crm_campaign"))
+    return landing.portable_export(read_table(spark, source_dir, "crm_campaign"), lake_for(spark, source_dir).path("export", "crm_campaign"))
 
 
 SYNC_TABLES = ["fin_cash_flow"] + MARKETING_TABLES
@@ -448,7 +449,7 @@ def snapshot_copy_sync(spark: SparkSession, source_dir: str, codec: str = "snapp
     """Compressed copies of the finance and marketing tables, reconciled with their sources."""
     _session(spark)
     results = landing.snapshot_copy_sync(
-        {n: read_table(spark, source_dir, n) for n in SYNC_TABLES}, lake_for(spark).path("copies", ""), codec, run_time()
+        {n: partial(read_table, spark, source_dir, n) for n in SYNC_TABLES}, lake_for(spark, source_dir).path("copies", ""), codec, run_time()
     )
     return spark.createDataFrame(
         [(r.table, r.codec, int(r.source_rows), int(r.copy_rows), r.status) for r in results],
@@ -462,6 +463,6 @@ FOOTPRINT_TABLES = ["fin_cash_flow", "crm_interaction", "crm_customer"]
 def storage_footprint(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bytes of the raw layer and of its copy for the largest tables, after landing them."""
     _session(spark)
-    lake = lake_for(spark)
+    lake = lake_for(spark, source_dir)
     landing.raw_landing({n: read_table(spark, source_dir, n) for n in FOOTPRINT_TABLES}, lake)
     return landing.storage_footprint(spark, lake, FOOTPRINT_TABLES)

@@ -278,11 +278,14 @@ def register_email_mask(spark, name: str = "email_mask") -> None:
     )
 
 
-def approx_leads_per_campaign(interaction: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Per campaign and month: exact interaction count and a HyperLogLog++ estimate of distinct leads."""
+def approx_leads_per_campaign(interaction: DataFrame, precision: int = 12) -> DataFrame:
+    """Per campaign and month: exact interaction count and a sketched count of distinct leads.
+
+    The sketch has 2**precision registers: nearly exact for small groups, within about 2% for large ones.
+    """
     return interaction.groupBy("id_campanha", F.date_format("data_hora", "yyyy-MM").alias("ano_mes")).agg(
         F.count(F.lit(1)).alias("interacoes"),
-        F.approx_count_distinct("id_lead", rsd).cast("bigint").alias("leads_aprox"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("id_lead", precision)), F.lit(0)).cast("bigint").alias("leads_aprox"),
     )
 
 

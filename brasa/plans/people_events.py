@@ -85,10 +85,10 @@ def validate_shift(raw: DataFrame) -> DataFrame:
     df, rules, helpers = _id_rules(type_columns(raw, SHIFT_TYPING))
     rules += [
         ("nome_turno obrigatorio", _present("nome_turno")),
-        ("hora_inicio invalida", _present("hora_inicio")),
-        ("hora_fim invalida", _present("hora_fim")),
+        ("hora_inicio obrigatoria ou invalida", _present("hora_inicio")),
+        ("hora_fim obrigatoria ou invalida", _present("hora_fim")),
         ("ativo obrigatorio", _present("ativo")),
-        ("carga_horaria_semanal deve ser positiva", F.col("carga_horaria_semanal").isNull() | (F.col("carga_horaria_semanal") > 0)),
+        ("carga_horaria_semanal deve ser maior que zero", F.col("carga_horaria_semanal").isNull() | (F.col("carga_horaria_semanal") > 0)),
     ]
     return with_reasons(df, rules, drop=helpers)
 
@@ -99,7 +99,7 @@ def validate_course(raw: DataFrame) -> DataFrame:
         ("nome_treinamento obrigatorio", _present("nome_treinamento")),
         ("tipo_treinamento invalido", enum_check(F.col("tipo_treinamento"), COURSE_TYPES)),
         ("obrigatorio obrigatorio", _present("obrigatorio")),
-        ("validade_meses negativa", _null_or_non_negative("validade_meses")),
+        ("validade_meses negativo", _null_or_non_negative("validade_meses")),
         ("ativo obrigatorio", _present("ativo")),
     ]
     return with_reasons(df, rules, drop=helpers)
@@ -139,8 +139,8 @@ def validate_job_change(raw: DataFrame, valid_employee: DataFrame, valid_role: D
 
 def validate_attendance(raw: DataFrame, valid_employee: DataFrame, valid_course: DataFrame, as_of: dt.date) -> DataFrame:
     """Training attendance, with the expiry flag (validity date before `as_of`; false without a date)."""
-    typed = type_columns(raw, ATTENDANCE_TYPING).withColumn(
-        "vencido", F.coalesce(F.col("data_validade") < F.lit(as_of), F.lit(False))
+    typed = type_columns(raw, ATTENDANCE_TYPING).withColumn("nota", F.expr("try_cast(nota as decimal(5, 2))")).withColumn(
+        "flag_treinamento_vencido", F.coalesce(F.col("data_validade") < F.lit(as_of), F.lit(False))
     )
     df, rules, helpers = _id_rules(typed)
     df = duplicate_flag(df, ["colaborador_id", "treinamento_id", "data_realizacao"], "__dup_visit")
@@ -154,7 +154,7 @@ def validate_attendance(raw: DataFrame, valid_employee: DataFrame, valid_course:
         df, more, extra = _required_fk(df, column, parent)
         rules += more
         helpers += extra
-    rules.append(("participacao duplicada", ~F.col("__dup_visit")))
+    rules.append(("participacao duplicada por colaborador, treinamento e data", ~F.col("__dup_visit")))
     return with_reasons(df, rules, drop=helpers)
 
 
@@ -171,7 +171,7 @@ def validate_vacancy(raw: DataFrame, valid_department: DataFrame, valid_shift: D
         ("data_abertura obrigatoria ou invalida", _present("data_abertura")),
         ("data_fechamento menor que data_abertura", close.isNull() | (close >= open_)),
         ("status invalido", enum_check(F.col("status"), VACANCY_STATUS)),
-        ("quantidade_vagas deve ser positiva", F.col("quantidade_vagas") > 0),
+        ("quantidade_vagas deve ser maior que zero", F.col("quantidade_vagas") > 0),
         ("tipo_vinculo invalido", enum_check(F.col("tipo_vinculo"), CONTRACT_TYPES)),
         ("salario_ofertado negativo", _null_or_non_negative("salario_ofertado")),
     ]
@@ -199,7 +199,7 @@ def validate_application(raw: DataFrame, valid_vacancy: DataFrame, valid_candida
         df, more, extra = _required_fk(df, column, parent)
         rules += more
         helpers += extra
-    rules.append(("candidatura duplicada", ~F.col("__dup_pair")))
+    rules.append(("candidatura duplicada por vaga e candidato", ~F.col("__dup_pair")))
     return with_reasons(df, rules, drop=helpers)
 
 
@@ -295,7 +295,7 @@ def fact_training(valid_attendance: DataFrame, valid_employee: DataFrame) -> Dat
         F.lit(1).alias("qtd_participacao"),
         F.col("nota").cast("double").alias("nota"),
         _flag("status", "concluido").alias("flag_concluido"),
-        F.col("vencido").cast("int").alias("flag_vencido"),
+        F.col("flag_treinamento_vencido").cast("int").alias("flag_vencido"),
         _flag("status", "pendente").alias("flag_pendente"),
     )
 
@@ -349,7 +349,7 @@ def training_compliance(valid_attendance: DataFrame, context: DataFrame, valid_c
     ).agg(
         F.count(F.lit(1)).alias("qtd_participacoes"),
         F.count_if(F.col("status") == "concluido").alias("qtd_concluidos"),
-        F.count_if(F.col("vencido")).alias("qtd_vencidos"),
+        F.count_if(F.col("flag_treinamento_vencido")).alias("qtd_vencidos"),
         F.count_if(F.col("status") == "pendente").alias("qtd_pendentes"),
         F.avg("nota").cast("double").alias("nota_media"),
     )

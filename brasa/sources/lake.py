@@ -6,6 +6,7 @@ reach; nothing is written to a machine-local folder.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -29,9 +30,10 @@ class Lake:
         return f"{self.root}/{layer}/{table}"
 
 
-def lake_for(spark: SparkSession, name: str = "brasa-lake") -> Lake:
-    """The lake under the session's shared folder."""
-    return Lake(f"{shared_dir(spark)}/{name}")
+def lake_for(spark: SparkSession, source_dir: str, name: str = "brasa-lake") -> Lake:
+    """The lake of one source folder, under the session's shared folder; sources never mix."""
+    source = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    return Lake(f"{shared_dir(spark)}/{name}/{source}")
 
 
 def read_layer(spark: SparkSession, lake: Lake, layer: str, table: str, fmt: str = "parquet"):

@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -38,14 +39,20 @@ class LandingResult:
     error: str | None = None
 
 
-def raw_landing(tables: dict[str, DataFrame], lake: Lake) -> list[LandingResult]:
+def _opened(table: DataFrame | Callable[[], DataFrame]) -> DataFrame:
+    """A table given as such or as a function that opens it."""
+    return table() if callable(table) else table
+
+
+def raw_landing(tables: dict[str, DataFrame | Callable[[], DataFrame]], lake: Lake) -> list[LandingResult]:
     """Land each table unchanged in the raw layer, then a plain copy read from the landed table.
 
     The source is read once; a failing table is reported and the others still land.
     """
     results = []
-    for name, df in tables.items():
+    for name, table in tables.items():
         try:
+            df = _opened(table)
             raw_path, copy_path = lake.path("bronze", name), lake.path("copy", name)
             rows = write_counted(df, raw_path, compression=RAW_CODEC)
             landed = df.sparkSession.read.parquet(raw_path)
@@ -173,25 +180,27 @@ class CopyResult:
         return "FALHA"
 
 
-def snapshot_copy_sync(tables: dict[str, DataFrame], root: str, codec: str, load_ts: dt.datetime) -> list[CopyResult]:
+def snapshot_copy_sync(tables: dict[str, DataFrame | Callable[[], DataFrame]], root: str, codec: str, load_ts: dt.datetime) -> list[CopyResult]:
     """Copy each table to <root>/<codec>/<table> with the load time and date, then count each copy once.
 
     A failed copy reports 0 copied rows and the others still run.
     """
     results = []
-    for name, df in tables.items():
+    for name, table in tables.items():
         target = f"{root.rstrip('/')}/{codec}/{name}"
-        stamped = df.select(
-            "*",
-            F.lit(load_ts).cast("timestamp").alias("_load_timestamp"),
-            F.to_date(F.lit(load_ts).cast("timestamp")).alias("_load_date"),
-        )
+        source_rows = copy_rows = 0
         try:
+            df = _opened(table)
+            source_rows = df.count()
+            stamped = df.select(
+                "*",
+                F.lit(load_ts).cast("timestamp").alias("_load_timestamp"),
+                F.to_date(F.lit(load_ts).cast("timestamp")).alias("_load_date"),
+            )
             source_rows = write_counted(stamped, target, compression=codec)
             copy_rows = df.sparkSession.read.parquet(target).count()
         except Exception:  # a failed copy is reported, the other tables continue
             log.exception("copy of %s failed", name)
-            source_rows, copy_rows = df.count(), 0
         results.append(CopyResult(name, codec, source_rows, copy_rows))
     return results
 

@@ -22,14 +22,14 @@ def test_event_chain(spark):
               "id bigint, nome_turno string, hora_inicio string, hora_fim string, descricao string, ativo string, carga_horaria_semanal string")
     )
     s = {r.id: (r.hora_inicio, r.hora_fim, r.motivo_erro) for r in shifts.collect()}
-    assert s == {1: ("08:00:00", "16:00:00", None), 2: (None, "23:00:00", "hora_inicio invalida | carga_horaria_semanal deve ser positiva")}
+    assert s == {1: ("08:00:00", "16:00:00", None), 2: (None, "23:00:00", "hora_inicio obrigatoria ou invalida | carga_horaria_semanal deve ser maior que zero")}
 
     courses = pe.validate_course(
         frame(spark, [(1, "NR", "Seguranca", "sim", "12", None, "1"), (2, "X", "outro", None, "-1", None, "1")],
               "id bigint, nome_treinamento string, tipo_treinamento string, obrigatorio string, validade_meses string, descricao string, ativo string")
     )
     c = {r.id: r.motivo_erro for r in courses.collect()}
-    assert c == {1: None, 2: "tipo_treinamento invalido | obrigatorio obrigatorio | validade_meses negativa"}
+    assert c == {1: None, 2: "tipo_treinamento invalido | obrigatorio obrigatorio | validade_meses negativo"}
 
     employees = frame(spark, [(10, 1, 1), (11, 1, 1)], "id bigint, departamento_id bigint, cargo_id bigint")
     departments = frame(spark, [(1, "Salão")], "id bigint, nome_departamento string")
@@ -41,8 +41,8 @@ def test_event_chain(spark):
     )
     a = {r.id: (r.vencido, r.motivo_erro) for r in attendance.collect()}
     assert a[1] == (True, None)
-    assert a[2] == (False, "nota fora de 0 a 100 | participacao duplicada")
-    assert a[3] == (False, "participacao duplicada")
+    assert a[2] == (False, "nota fora de 0 a 100 | participacao duplicada por colaborador, treinamento e data")
+    assert a[3] == (False, "participacao duplicada por colaborador, treinamento e data")
     assert a[4][1] == "colaborador_id nao encontrado | treinamento_id nao encontrado"
 
     vacancies = pe.validate_vacancy(
@@ -53,7 +53,7 @@ def test_event_chain(spark):
     )
     v = {r.id: (r.dias_aberta, r.motivo_erro) for r in vacancies.collect()}
     assert v[1] == (31, None)
-    assert v[2][1] == "data_fechamento menor que data_abertura | quantidade_vagas deve ser positiva | turno_id nao encontrado"
+    assert v[2][1] == "data_fechamento menor que data_abertura | quantidade_vagas deve ser maior que zero | turno_id nao encontrado"
 
     candidates = pe.validate_candidate(frame(spark, [(5, "Lia", "LIA@X.TEST", "(11) 98888-7777", "01/12/2025")], "id bigint, nome string, email string, telefone string, data_cadastro string"))
     apps = pe.validate_application(
@@ -61,7 +61,7 @@ def test_event_chain(spark):
               "id bigint, data_candidatura string, origem_candidatura string, status_candidatura string, etapa_atual string, observacao string, pretensao_salarial string, vaga_id bigint, candidato_id bigint"),
         vacancies.filter("motivo_erro IS NULL").drop("motivo_erro"), candidates.filter("motivo_erro IS NULL").drop("motivo_erro"),
     )
-    assert {r.motivo_erro for r in apps.collect()} == {"candidatura duplicada"}
+    assert {r.motivo_erro for r in apps.collect()} == {"candidatura duplicada por vaga e candidato"}
 
     dim = pe.dim_candidate(candidates.drop("motivo_erro")).first()
     assert (dim.email_mascarado, dim.telefone_mascarado) == ("li***@x.test", "11*****77")

@@ -39,7 +39,7 @@ def test_event_chain(spark):
               "id bigint, status string, data_validade string, nota string, data_realizacao string, observacao string, colaborador_id bigint, treinamento_id bigint"),
         employees, courses.filter("motivo_erro IS NULL").drop("motivo_erro"), AS_OF,
     )
-    a = {r.id: (r.vencido, r.motivo_erro) for r in attendance.collect()}
+    a = {r.id: (r.flag_treinamento_vencido, r.motivo_erro) for r in attendance.collect()}
     assert a[1] == (True, None)
     assert a[2] == (False, "nota fora de 0 a 100 | participacao duplicada por colaborador, treinamento e data")
     assert a[3] == (False, "participacao duplicada por colaborador, treinamento e data")

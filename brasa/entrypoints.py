@@ -11,7 +11,6 @@ import datetime as dt
 import logging
 from functools import partial
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from brasa.plans import finance, hierarchy, marketing, people_gold, people_jobs, people_silver, privacy, quality
@@ -19,7 +18,7 @@ from brasa.sources import landing
 from brasa.sources.tables import ALL_TABLES, MARKETING_TABLES
 from brasa.session import configure
 from brasa.operators.contracts import Contract
-from brasa.sources.lake import lake_for
+from brasa.sources.lake import lake_for, read_current, replace_table
 from brasa.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -40,8 +39,8 @@ def _session(spark: SparkSession) -> SparkSession:
 def read_published(spark: SparkSession, path: str, contract: Contract) -> DataFrame:
     """The published table at `path`, or an empty table of the contract's shape if none was ever published."""
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
+        return read_current(spark, path)
+    except FileNotFoundError:
         return spark.createDataFrame([], contract.schema())
 
 
@@ -52,8 +51,8 @@ def silver_cash_flow(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed cash ledger keeping every de-duplicated row, written to the silver layer (replacing it)."""
     _session(spark)
     path = lake_for(spark, source_dir).path("silver", "fin_cash_flow")
-    finance.silver_cash_flow(read_table(spark, source_dir, "fin_cash_flow"), run_time()).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    replace_table(finance.silver_cash_flow(read_table(spark, source_dir, "fin_cash_flow"), run_time()), path)
+    return read_current(spark, path)
 
 
 def _ledger_for_products(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -378,8 +377,8 @@ def quarantine_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The combined people data-quality report, written as a gold table."""
     path = lake_for(spark, source_dir).path("gold", "quality_report")
-    quality.quality_report(validated_people(spark, source_dir), run_time()).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    replace_table(quality.quality_report(validated_people(spark, source_dir), run_time()), path)
+    return read_current(spark, path)
 
 
 def people_silver_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -433,7 +432,7 @@ def lineage_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     landed = people_silver.lineage_landing(read_table(spark, source_dir, "hr_employee"), "colaborador", run_time())
     rows = landing.write_counted(landed, lake.path("bronze", "colaborador"))
     log.info("landed colaborador: %s rows", rows)
-    return spark.read.parquet(lake.path("bronze", "colaborador"))
+    return read_current(spark, lake.path("bronze", "colaborador"))
 
 
 def portable_export(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brasa.operators.staging import materialize
+from brasa.sources.lake import replace_table
 
 log = logging.getLogger(__name__)
 
@@ -102,7 +103,7 @@ def gated_publish(df: DataFrame, contract: Contract, path: str, fmt: str = "parq
     """Check a product against its contract and replace the table at `path` only when it passes.
 
     The product is materialised first, so the checks and the write read the same complete version;
-    the old table is replaced only after the new one exists in full.
+    readers see the old table until the new one exists in full.
     """
     staged = materialize(df)
     counts = staged.agg(F.count(F.lit(1)).alias("n")).first()["n"]
@@ -110,5 +111,5 @@ def gated_publish(df: DataFrame, contract: Contract, path: str, fmt: str = "parq
     if failed:
         log.warning("contract %s failed: %s; previous table kept", contract.product, failed)
         return PublishResult(contract.product, counts, False, failed)
-    staged.write.mode("overwrite").format(fmt).save(path)
+    replace_table(staged, path, fmt)
     return PublishResult(contract.product, counts, True)

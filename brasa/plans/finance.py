@@ -17,7 +17,7 @@ from brasa.functions.calendar import date_parts, day_spine
 from brasa.functions.text import SLUG_NULL_TOKENS_FINANCE
 from brasa.operators.cleanse import ColumnSpec, lenient_clean, required_clean
 from brasa.operators.contracts import VIOLATION_SCHEMA, Contract, PublishResult, gated_publish, violations
-from brasa.sources.lake import Lake
+from brasa.sources.lake import Lake, read_current, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -247,10 +247,10 @@ def cash_statement_refresh(raw: DataFrame, lake: Lake, run_ts: dt.datetime) -> F
     table that passed in this run.
     """
     spark = raw.sparkSession
-    raw.write.mode("overwrite").parquet(lake.path("bronze", "fin_cash_flow"))
-    bronze = spark.read.parquet(lake.path("bronze", "fin_cash_flow"))
-    silver_cash_flow(bronze, run_ts).write.mode("overwrite").parquet(lake.path("silver", "fin_cash_flow"))
-    silver = spark.read.parquet(lake.path("silver", "fin_cash_flow"))
+    replace_table(raw, lake.path("bronze", "fin_cash_flow"))
+    bronze = read_current(spark, lake.path("bronze", "fin_cash_flow"))
+    replace_table(silver_cash_flow(bronze, run_ts), lake.path("silver", "fin_cash_flow"))
+    silver = read_current(spark, lake.path("silver", "fin_cash_flow"))
 
     results = []
     for contract, build in ((CALENDAR_CONTRACT, dim_cash_calendar), (MOVEMENTS_CONTRACT, cash_movements)):
@@ -262,7 +262,7 @@ def cash_statement_refresh(raw: DataFrame, lake: Lake, run_ts: dt.datetime) -> F
     movements_ok = next(r for r in results if r.product == MOVEMENTS_CONTRACT.product).published
     statement_path = lake.path("gold", STATEMENT_CONTRACT.product)
     if movements_ok:
-        movements = spark.read.parquet(lake.path("gold", MOVEMENTS_CONTRACT.product))
+        movements = read_current(spark, lake.path("gold", MOVEMENTS_CONTRACT.product))
         results.append(gated_publish(income_statement(movements), STATEMENT_CONTRACT, statement_path))
     else:
         results.append(PublishResult(STATEMENT_CONTRACT.product, 0, False, error="movements did not publish"))

@@ -21,7 +21,7 @@ from brasa.functions.text import replace_literal, slugify
 from brasa.operators.cleanse import ColumnSpec, dedup_exact, strict_clean
 from brasa.operators.contracts import Contract, PublishResult, gated_publish
 from brasa.operators.relational import first_by
-from brasa.sources.lake import Lake
+from brasa.sources.lake import Lake, read_current, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -387,10 +387,10 @@ def marketing_refresh(raw: dict[str, DataFrame], lake: Lake, run_ts: dt.datetime
     spark = next(iter(raw.values())).sparkSession
     silver = {}
     for name, clean in MARKETING_SOURCES.items():
-        raw[name].write.mode("overwrite").parquet(lake.path("bronze", name))
-        bronze = spark.read.parquet(lake.path("bronze", name))
-        clean(bronze, run_ts).write.mode("overwrite").parquet(lake.path("silver", name))
-        silver[name] = spark.read.parquet(lake.path("silver", name))
+        replace_table(raw[name], lake.path("bronze", name))
+        bronze = read_current(spark, lake.path("bronze", name))
+        replace_table(clean(bronze, run_ts), lake.path("silver", name))
+        silver[name] = read_current(spark, lake.path("silver", name))
     builds = (
         (PERFORMANCE_CONTRACT, lambda: campaign_performance(
             silver["crm_campaign"], silver["crm_ad"], silver["crm_email_send"], silver["crm_interaction"])),

@@ -19,7 +19,7 @@ from brasa.operators.validate import REASON_COLUMN, stamp_quarantine, stamp_silv
 from brasa.plans import people_gold as gold
 from brasa.plans import people_silver as ps
 from brasa.sources.landing import write_counted
-from brasa.sources.lake import Lake
+from brasa.sources.lake import Lake, read_current, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -45,8 +45,8 @@ def publish_validated(validated: DataFrame, table: str, lake: Lake, run_ts: dt.d
         F.count_if(F.col(REASON_COLUMN).isNull()).alias("v"), F.count_if(F.col(REASON_COLUMN).isNotNull()).alias("q")
     ).first()
     valid, rejected = ps.valid_rows(staged), staged.filter(F.col(REASON_COLUMN).isNotNull())
-    stamp_silver(valid, table, run_ts).write.mode("overwrite").parquet(lake.path("silver", table))
-    stamp_quarantine(rejected, table, run_ts).write.mode("overwrite").parquet(lake.path("quarantine", table))
+    replace_table(stamp_silver(valid, table, run_ts), lake.path("silver", table))
+    replace_table(stamp_quarantine(rejected, table, run_ts), lake.path("quarantine", table))
     log.info("%s: %s valid, %s quarantined", table, counts["v"], counts["q"])
     return ValidationCount(table, counts["v"], counts["q"]), staged
 
@@ -57,7 +57,7 @@ def _publish_validated(validated: DataFrame, table: str, lake: Lake, run_ts: dt.
 
 def read_valid(spark: SparkSession, lake: Lake, table: str) -> DataFrame:
     """A silver people table without its processing stamps."""
-    return spark.read.parquet(lake.path("silver", table)).drop(*SILVER_STAMPS)
+    return read_current(spark, lake.path("silver", table)).drop(*SILVER_STAMPS)
 
 
 def people_silver_refresh(raw: dict[str, DataFrame], lake: Lake, run_ts: dt.datetime) -> list[ValidationCount]:
@@ -68,8 +68,8 @@ def people_silver_refresh(raw: dict[str, DataFrame], lake: Lake, run_ts: dt.date
     spark = next(iter(raw.values())).sparkSession
     bronze = {}
     for table, source in ps.PEOPLE_TABLE_NAMES.items():
-        ps.lineage_landing(raw[source], table, run_ts).write.mode("overwrite").parquet(lake.path("bronze", table))
-        bronze[table] = spark.read.parquet(lake.path("bronze", table)).drop(*LINEAGE_COLUMNS)
+        replace_table(ps.lineage_landing(raw[source], table, run_ts), lake.path("bronze", table))
+        bronze[table] = read_current(spark, lake.path("bronze", table)).drop(*LINEAGE_COLUMNS)
 
     counts = [
         _publish_validated(ps.validate_site(bronze["unidade_restaurante"]), "unidade_restaurante", lake, run_ts),
@@ -92,7 +92,7 @@ STAR_TABLES = ["dim_date", "dim_site", "dim_department", "dim_role", "dim_employ
 def people_star_refresh(spark: SparkSession, lake: Lake, as_of: dt.date) -> list[tuple[str, int]]:
     """Build five dimensions and two facts from the valid silver rows and write them to gold.
 
-    After writing, every fact key is checked against its dimension; a dangling key raises.
+    Every fact key is checked against its dimension first; a dangling key raises and nothing is written.
     """
     v = {t: read_valid(spark, lake, t) for t in ps.PEOPLE_TABLE_NAMES}
     builds = {
@@ -104,8 +104,7 @@ def people_star_refresh(spark: SparkSession, lake: Lake, as_of: dt.date) -> list
         "fact_workforce_monthly": gold.fact_workforce_monthly(v["colaborador"], as_of),
         "fact_absence": gold.fact_absence(v["ausencia"], v["colaborador"]),
     }
-    written = [(name, write_counted(df, lake.path("gold", name))) for name, df in builds.items()]
-    g = {name: spark.read.parquet(lake.path("gold", name)) for name in STAR_TABLES}
+    g = {name: materialize(df) for name, df in builds.items()}
     checks = [
         ("fact_workforce_monthly", "data_sk", "dim_date", "data_sk"),
         ("fact_workforce_monthly", "colaborador_sk", "dim_employee", "colaborador_sk"),
@@ -127,7 +126,7 @@ def people_star_refresh(spark: SparkSession, lake: Lake, as_of: dt.date) -> list
     bad = [(r["fk"], r["n"]) for r in dangling.filter("n > 0").collect()]
     if bad:
         raise ValueError(f"fact keys without a dimension row: {bad}")
-    return written
+    return [(name, write_counted(df, lake.path("gold", name))) for name, df in g.items()]
 
 
 KPI_CONTRACTS = [gold.HEADCOUNT_CONTRACT, gold.TURNOVER_CONTRACT, gold.ABSENTEEISM_CONTRACT, gold.COST_CONTRACT]
@@ -135,7 +134,7 @@ KPI_CONTRACTS = [gold.HEADCOUNT_CONTRACT, gold.TURNOVER_CONTRACT, gold.ABSENTEEI
 
 def people_kpi_refresh(spark: SparkSession, lake: Lake) -> list[PublishResult]:
     """Indicators from the published facts and dimensions, each checked before it replaces its table."""
-    g = {name: spark.read.parquet(lake.path("gold", name)) for name in STAR_TABLES}
+    g = {name: read_current(spark, lake.path("gold", name)) for name in STAR_TABLES}
     context = gold.context_from_dimensions(g["dim_employee"], g["dim_department"], g["dim_role"])
     months = gold.months_from_fact(g["fact_workforce_monthly"], context)
     products = {
@@ -144,14 +143,14 @@ def people_kpi_refresh(spark: SparkSession, lake: Lake) -> list[PublishResult]:
         "absenteeism_monthly": gold.absenteeism_monthly(g["fact_absence"], context),
     }
     results = [gated_publish(products["headcount_monthly"], gold.HEADCOUNT_CONTRACT, lake.path("gold", "headcount_monthly"))]
-    headcount = spark.read.parquet(lake.path("gold", "headcount_monthly")) if results[0].published else products["headcount_monthly"]
+    headcount = read_current(spark, lake.path("gold", "headcount_monthly")) if results[0].published else products["headcount_monthly"]
     products["turnover_monthly"] = gold.turnover_monthly(headcount, context)
     for contract in KPI_CONTRACTS[1:]:
         results.append(gated_publish(products[contract.product], contract, lake.path("gold", contract.product)))
     panel = gold.executive_panel(
         headcount,
-        spark.read.parquet(lake.path("gold", "turnover_monthly")) if results[1].published else products["turnover_monthly"],
-        spark.read.parquet(lake.path("gold", "absenteeism_monthly")) if results[2].published else products["absenteeism_monthly"],
+        read_current(spark, lake.path("gold", "turnover_monthly")) if results[1].published else products["turnover_monthly"],
+        read_current(spark, lake.path("gold", "absenteeism_monthly")) if results[2].published else products["absenteeism_monthly"],
     )
     results.append(gated_publish(panel, gold.PANEL_CONTRACT, lake.path("gold", "executive_panel")))
     return results

@@ -2,14 +2,19 @@
 
 The root lives in the folder the cluster names in `spark.checkpoint.dir`, which every executor can
 reach; nothing is written to a machine-local folder.
+
+A table is a folder of versions.  Each write makes a version of its own, and readers take the newest
+complete one: a write that fails midway leaves the table as it was, and a DataFrame read earlier stays
+readable after the table is replaced.
 """
 
 from __future__ import annotations
 
 import hashlib
+import time
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 LAYERS = ("bronze", "silver", "quarantine", "gold")
 
@@ -36,13 +41,37 @@ def lake_for(spark: SparkSession, source_dir: str, name: str = "brasa-lake") ->
     return Lake(f"{shared_dir(spark)}/{name}/{source}")
 
 
-def read_layer(spark: SparkSession, lake: Lake, layer: str, table: str, fmt: str = "parquet"):
+def new_version(path: str) -> str:
+    """The folder for the next version of the table at `path`; later versions sort last."""
+    return f"{path.rstrip('/')}/version-{time.time_ns():020d}"
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """The folder of the newest complete version of a table: one that Spark has marked as successful."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/version-*/_SUCCESS")
+    found = marker.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marker)
+    if not found:
+        raise FileNotFoundError(f"no complete version of {path}")
+    return max(status.getPath().getParent().toString() for status in found)
+
+
+def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
+    """Write `df` as the new version of the table at `path`; returns the version's folder."""
+    version = new_version(path)
+    df.write.format(fmt).save(version)
+    return version
+
+
+def read_current(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The newest complete version of the table at `path`."""
+    return spark.read.format(fmt).load(current_version(spark, path))
+
+
+def read_layer(spark: SparkSession, lake: Lake, layer: str, table: str, fmt: str = "parquet") -> DataFrame:
     """A table of one layer, by name."""
-    return spark.read.format(fmt).load(lake.path(layer, table))
+    return read_current(spark, lake.path(layer, table), fmt)
 
 
-def write_layer(df, lake: Lake, layer: str, table: str, fmt: str = "parquet", mode: str = "overwrite") -> str:
-    """Write a table into one layer, replacing data and schema by default; returns its path."""
-    path = lake.path(layer, table)
-    df.write.format(fmt).mode(mode).option("overwriteSchema", "true").save(path)
-    return path
+def write_layer(df: DataFrame, lake: Lake, layer: str, table: str, fmt: str = "parquet") -> str:
+    """Write a table into one layer, replacing data and schema; returns the new version's folder."""
+    return replace_table(df, lake.path(layer, table), fmt)

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from brasa.sources.lake import Lake
+from brasa.sources.lake import Lake, current_version, new_version, read_current, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -24,10 +24,10 @@ RAW_CODEC = "zstd"
 COPY_CODEC = "snappy"
 
 
-def write_counted(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite", **options) -> int:
-    """Write `df` and return the number of rows written, measured during the write."""
+def write_counted(df: DataFrame, path: str, fmt: str = "parquet", **options) -> int:
+    """Write `df` as the new version of the table at `path`; returns its rows, counted during the write."""
     obs = Observation(f"rows_{abs(hash(path))}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).format(fmt).options(**options).save(path)
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format(fmt).options(**options).save(new_version(path))
     return int(obs.get["rows"])
 
 
@@ -55,7 +55,7 @@ def raw_landing(tables: dict[str, DataFrame | Callable[[], DataFrame]], lake: La
             df = _opened(table)
             raw_path, copy_path = lake.path("bronze", name), lake.path("copy", name)
             rows = write_counted(df, raw_path, compression=RAW_CODEC)
-            landed = df.sparkSession.read.parquet(raw_path)
+            landed = read_current(df.sparkSession, raw_path)
             copy_rows = write_counted(landed, copy_path, compression=COPY_CODEC)
             results.append(LandingResult(name, rows, copy_rows))
         except Exception as exc:  # one failed table must not stop the rest
@@ -79,8 +79,8 @@ def storage_footprint(spark: SparkSession, lake: Lake, tables: list[str]) -> Dat
     """Bytes per table in the raw layer and in its copy, and their difference in MB (2 places, half up)."""
     parts = []
     for name in tables:
-        raw = data_file_bytes(spark, lake.path("bronze", name)).withColumnRenamed("bytes", "bytes_bruto")
-        copy = data_file_bytes(spark, lake.path("copy", name)).withColumnRenamed("bytes", "bytes_copia")
+        raw = data_file_bytes(spark, current_version(spark, lake.path("bronze", name))).withColumnRenamed("bytes", "bytes_bruto")
+        copy = data_file_bytes(spark, current_version(spark, lake.path("copy", name))).withColumnRenamed("bytes", "bytes_copia")
         parts.append(raw.crossJoin(copy).select(F.lit(name).alias("tabela"), "bytes_bruto", "bytes_copia"))
     out = parts[0]
     for p in parts[1:]:
@@ -135,9 +135,7 @@ def csv_ingest(spark: SparkSession, folder: str, lake: Lake, load_ts: dt.datetim
     written = {}
     for path in list_files(spark, folder, ".csv"):
         name = _table_name(path)
-        target = lake.path("bronze", name)
-        read_csv_export(spark, path, load_ts).write.mode("overwrite").parquet(target)
-        written[name] = target
+        written[name] = replace_table(read_csv_export(spark, path, load_ts), lake.path("bronze", name))
     return written
 
 
@@ -160,8 +158,7 @@ def portable_export(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame
     """All-text columns under portable names, written in `fmt`; returns the exported table."""
     names = portable_names(df.columns)
     exported = df.select(*[F.col(f"`{c}`").cast("string").alias(n) for c, n in zip(df.columns, names)])
-    exported.write.mode("overwrite").format(fmt).save(path)
-    return df.sparkSession.read.format(fmt).load(path)
+    return df.sparkSession.read.format(fmt).load(replace_table(exported, path, fmt))
 
 
 @dataclass
@@ -198,7 +195,7 @@ def snapshot_copy_sync(tables: dict[str, DataFrame | Callable[[], DataFrame]], r
                 F.to_date(F.lit(load_ts).cast("timestamp")).alias("_load_date"),
             )
             source_rows = write_counted(stamped, target, compression=codec)
-            copy_rows = df.sparkSession.read.parquet(target).count()
+            copy_rows = read_current(df.sparkSession, target).count()
         except Exception:  # a failed copy is reported, the other tables continue
             log.exception("copy of %s failed", name)
         results.append(CopyResult(name, codec, source_rows, copy_rows))

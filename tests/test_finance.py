@@ -101,13 +101,13 @@ def test_sla_warnings(spark):
 
 
 def test_refresh_publishes_then_keeps_previous_statement(spark, scratch):
-    from brasa.sources.lake import Lake
+    from brasa.sources.lake import Lake, read_current
 
     lake = Lake(scratch)
     good = _revenue_rows(30, "2024-01", 0) + [(500, "2024-01-05", "saida", "x", "100.00", None, None, None, None, "compra_insumo")]
     run = finance.cash_statement_refresh(ledger(spark, good), lake, RUN)
     assert all(r.published for r in run.results)
-    first = [tuple(r) for r in spark.read.parquet(run.statement_path).collect()]
+    first = [tuple(r) for r in read_current(spark, run.statement_path).collect()]
     assert first == [tuple(r) for r in finance.income_statement(finance.cash_movements(finance.silver_cash_flow(ledger(spark, good), RUN))).collect()]
 
     bad = good + [(501, "2024-02-05", "saida", "x", "-7,00", None, None, None, None, "compra_insumo")]
@@ -116,4 +116,4 @@ def test_refresh_publishes_then_keeps_previous_statement(spark, scratch):
     assert by_product["cash_movements"].failures == [("negativo", "valor", 1)]
     assert not by_product["income_statement"].published
     assert by_product["dim_cash_calendar"].published
-    assert [tuple(r) for r in spark.read.parquet(rerun.statement_path).collect()] == first
+    assert [tuple(r) for r in read_current(spark, rerun.statement_path).collect()] == first

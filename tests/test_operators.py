@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from brasa.operators.contracts import Contract, gated_publish, violations
+from brasa.sources.lake import read_current
 from brasa.operators.relational import align_metrics, first_by
 from brasa.operators.validate import duplicate_flag, enum_check, fk_flag, split, with_reasons
 
@@ -98,7 +99,7 @@ def test_gated_publish_keeps_previous_table(spark, scratch):
     assert first.published
     bad = gated_publish(spark.createDataFrame([(2, -5.0)], "k bigint, v double"), CONTRACT, path)
     assert not bad.published and bad.failures == [("negativo", "v", 1)]
-    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [(1, 1.0)]
+    assert [tuple(r) for r in read_current(spark, path).collect()] == [(1, 1.0)]
 
 
 def test_normalize_strings_and_remap(spark):
@@ -119,3 +120,21 @@ def test_layer_helpers(spark, scratch):
     write_layer(spark.createDataFrame([(1,)], "a bigint"), lake, "silver", "t")
     write_layer(spark.createDataFrame([("x",)], "b string"), lake, "silver", "t")
     assert read_layer(spark, lake, "silver", "t").columns == ["b"]
+
+
+def test_failed_write_keeps_the_table_and_earlier_reads_stay_readable(spark, scratch):
+    import pytest
+
+    from brasa.sources.lake import replace_table
+
+    path = f"{scratch}/t"
+    with pytest.raises(FileNotFoundError):
+        read_current(spark, path)
+    replace_table(spark.range(3), path)
+    before = read_current(spark, path)
+    failing = spark.range(0, 100, 1, 4).selectExpr("if(id = 99, cast(raise_error('stop') as bigint), id) as id")
+    with pytest.raises(Exception, match="stop"):
+        replace_table(failing, path)
+    assert read_current(spark, path).count() == 3
+    replace_table(spark.range(5), path)
+    assert (before.count(), read_current(spark, path).count()) == (3, 5)

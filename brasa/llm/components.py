@@ -14,22 +14,23 @@ def _hook(pairs: DataFrame, node: str, other: str) -> DataFrame:
     return pairs.select(F.col(node).alias("u"), F.col(other).alias("v"), least.alias("m"))
 
 
+def _finished(down: DataFrame) -> bool:
+    """Whether every id links to one smaller id at most, and none that is linked to links further."""
+    ends = down.select(F.col("u").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("root")).unionByName(down.select(F.col("v").alias("id"), F.lit(0).alias("up"), F.lit(1).alias("root")))
+    return ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("root").alias("root")).where("up + root > 1").isEmpty()
+
+
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """The smallest id reachable from each id that has a link: `id`, `component`.
 
-    Alternates two steps until nothing changes: neighbours larger than a node are linked to the
+    Alternates two steps until every id links to its component directly: neighbours larger than a node are linked to the
     smallest id around it, then each node and its smaller neighbours are.  Both keep components whole
     and shorten paths quickly, so a few rounds suffice.  Each round is kept in the shared folder.
     """
     down = materialize(links.where(f"`{a}` <> `{b}`").select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct())
-    before = None
-    while True:
+    while not _finished(down):
         both = down.unionByName(down.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = _hook(both, "u", "v").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = _hook(both, "u", "v").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         small = _hook(large, "u", "v")
         down = materialize(small.select("u", F.col("m").alias("v")).unionByName(small.select(F.col("v").alias("u"), F.col("m").alias("v"))).where("u <> v").distinct())
-        now = down.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
     return down.select(F.col("u").alias("id"), F.col("v").alias("component")).unionByName(down.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct())

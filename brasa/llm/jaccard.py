@@ -221,7 +221,7 @@ def _join_groups(members: DataFrame, texts: DataFrame, size: int, percent: int)
         found = materialize(_verified(pairs, texts, size, percent))
         if round_ and found.isEmpty():
             continue
-        links = materialize(links.unionByName(found))
+        links = links.unionByName(found)
         if round_ == STAR_ROUNDS:
             break
         components = connected_components(links)

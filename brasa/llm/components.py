@@ -1,36 +1,43 @@
-"""Connected components of a graph given as pairs, computed with joins of bounded groups only."""
+"""Connected components of a graph given as pairs.
+
+A node may have any number of neighbours: minima are combined before they are shuffled, and joins have
+one row per node on one side, so Spark can split the other side of a join at a node with very many.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brasa.operators.staging import materialize
 
 
-def _hook(pairs: DataFrame, node: str, other: str) -> DataFrame:
-    """Link every node's neighbours in `other` to the smallest id in the neighbourhood."""
-    least = F.least(F.col(node), F.min(other).over(Window.partitionBy(node)))
-    return pairs.select(F.col(node).alias("u"), F.col(other).alias("v"), least.alias("m"))
+def _ordered(pairs: DataFrame, a: str, b: str) -> DataFrame:
+    """Each pair of different ids once, the larger (`u`) before the smaller (`v`)."""
+    return pairs.where(f"`{a}` <> `{b}`").select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct()
 
 
-def _finished(down: DataFrame) -> bool:
-    """Whether every id links to one smaller id at most, and none that is linked to links further."""
-    ends = down.select(F.col("u").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("root")).unionByName(down.select(F.col("v").alias("id"), F.lit(0).alias("up"), F.lit(1).alias("root")))
-    return ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("root").alias("root")).where("up + root > 1").isEmpty()
+def _moved(ids: DataFrame, column: str, moves: DataFrame) -> DataFrame:
+    """`ids` with the ids in `column` replaced where `moves` (`id`, `component`) has them."""
+    target = moves.toDF(column, "__target")
+    return ids.join(target, column, "left").withColumn(column, F.coalesce("__target", column)).drop("__target")
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
-    """The smallest id reachable from each id that has a link: `id`, `component`.
+    """The smallest id reachable from each id that has a smaller one in reach: `id`, `component`.
 
-    Alternates two steps until every id links to its component directly: neighbours larger than a node are linked to the
-    smallest id around it, then each node and its smaller neighbours are.  Both keep components whole
-    and shorten paths quickly, so a few rounds suffice.  Each round is kept in the shared folder.
+    Each round moves every id to its smallest neighbour's smallest neighbour and the links with it, until
+    no link joins different ids.  Groups around one id take a single round.  Each round is kept in
+    the shared folder.
     """
-    down = materialize(links.where(f"`{a}` <> `{b}`").select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct())
-    while not _finished(down):
-        both = down.unionByName(down.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = _hook(both, "u", "v").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        small = _hook(large, "u", "v")
-        down = materialize(small.select("u", F.col("m").alias("v")).unionByName(small.select(F.col("v").alias("u"), F.col("m").alias("v"))).where("u <> v").distinct())
-    return down.select(F.col("u").alias("id"), F.col("v").alias("component")).unionByName(down.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct())
+    edges = materialize(_ordered(links, a, b))
+    found = None
+    while found is None or not edges.isEmpty():
+        nearest = edges.groupBy(F.col("u").alias("id")).agg(F.min("v").alias("component"))
+        moves = materialize(_moved(nearest, "component", nearest).select("id", "component"))
+        if found is None:
+            found = moves
+        else:
+            found = materialize(_moved(found, "component", moves).select("id", "component").unionByName(moves.join(found, "id", "left_anti")))
+        edges = materialize(_ordered(_moved(_moved(edges, "u", moves), "v", moves), "u", "v"))
+    return found

@@ -35,7 +35,7 @@ def shingle_sets(text: pa.Array, size: int) -> list[np.ndarray]:
     starts, ends, first = words(data, offsets)
     word = span_hashes(data, starts, ends)
     code = np.zeros(len(word), np.uint64)
-    for k in range(size):
+    for k in range(min(size, len(word))):
         code[: len(word) - k] = mix(code[: len(word) - k] * np.uint64(31) + word[k:] + np.uint64(k))
     sets = []
     for a, b in zip(first[:-1], first[1:], strict=True):
@@ -142,7 +142,7 @@ def _tile_candidates(tile: dict[str, np.ndarray], percent: int) -> Iterator[tupl
 def _group_candidates(open_: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """All pairs (`a`, `b`) of documents that share a key, may be similar and aren't connected yet.
 
-    Groups are cut, by size, into blocks of TILE_ROWS; each pair of blocks is a tile of its own.
+    Groups are dealt into blocks of about TILE_ROWS; each pair of blocks is a tile of its own.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,8 +177,8 @@ def _group_candidates(open_: DataFrame, texts: DataFrame, size: int, percent: in
         if held:
             yield candidates(pa.Table.from_batches(held))
 
-    group = Window.partitionBy("key")
-    placed = open_.withColumn("block", F.floor((F.row_number().over(group.orderBy("size", "id")) - 1) / TILE_ROWS)).withColumn("last", F.max("block").over(group))
+    last = open_.groupBy("key").agg(F.floor((F.count("*") - 1) / TILE_ROWS).alias("last"))
+    placed = open_.join(last, "key").withColumn("block", F.pmod(F.xxhash64("id"), F.col("last") + 1))
     tiled = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), "last")))
     tiled = tiled.select("key", "id", "size", "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), F.expr("case when block < other then 0 when block = other then 1 else 2 end").alias("side"))
     signed = tiled.join(texts.mapInArrow(sign, "id long, bits binary"), "id")
@@ -208,13 +208,12 @@ def _join_groups(members: DataFrame, texts: DataFrame, size: int, percent: int)
     """
     spark = members.sparkSession
     links = spark.createDataFrame([], "a long, b long")
-    group = Window.partitionBy("key")
     open_ = members.withColumn("component", F.col("id"))
     for round_ in range(STAR_ROUNDS + 1):
         if round_ < STAR_ROUNDS:
             order = F.xxhash64("id", F.lit(round_)) if round_ else F.col("id")
-            head = F.min(F.struct(order.alias("order"), "id", "component")).over(group)
-            tried = open_.withColumn("head", head).where("head.component <> component").groupBy("id", F.col("head.id").alias("head")).agg(F.sum("keys").alias("n")).where("n > 2")
+            heads = open_.groupBy("key").agg(F.min(F.struct(order.alias("order"), "id", "component")).alias("head"))
+            tried = open_.join(heads, "key").where("head.component <> component").groupBy("id", F.col("head.id").alias("head")).agg(F.sum("keys").alias("n")).where("n > 2")
             pairs = tried.groupBy("id").agg(F.max_by("head", F.struct("n", "head")).alias("a")).select("a", F.col("id").alias("b"))
         else:
             pairs = _group_candidates(open_, texts, size, percent)
@@ -226,8 +225,8 @@ def _join_groups(members: DataFrame, texts: DataFrame, size: int, percent: int)
             break
         components = connected_components(links)
         labelled = members.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        spread = labelled.withColumn("low", F.min("component").over(group)).withColumn("high", F.max("component").over(group))
-        open_ = materialize(spread.where("low < high").drop("low", "high"))
+        divided = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        open_ = materialize(labelled.join(divided, "key", "left_semi"))
         if open_.isEmpty():
             break
     return links
@@ -274,9 +273,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     dealt = source.mapInArrow(deal, "key long, id long, size int")
     spread = dealt.withColumn("low", F.min("id").over(group)).withColumn("high", F.max("id").over(group)).withColumn("held", F.count("*").over(group)).withColumn("all", F.bit_xor(F.xxhash64("id")).over(group))
     # Similar documents agree on many buckets; groups with the same members are one group.
-    members = materialize(spread.where("low < high").groupBy(F.xxhash64("held", "all").alias("key"), "id", "size").agg(F.count("*").alias("keys")))
+    shared = spread.where("low < high").groupBy(F.xxhash64("held", "all").alias("key"), "id", "size").agg(F.count("*").alias("keys"))
+    # Of documents with equal sets, the first stands for all.
+    firsts = sizes.where("size > 0").groupBy("size", "digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    copies = sizes.join(firsts, ["size", "digest"]).where("id <> first").select("id", "first").distinct()
+    members = materialize(shared.join(copies, "id", "left").groupBy("key", F.coalesce("first", "id").alias("id"), "size").agg(F.sum("keys").alias("keys")))
     texts = materialize(with_keys(source, members.select("id"), "id"))
-    copies = sizes.where("size > 0").groupBy("size", "digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    same = sizes.join(copies, ["size", "digest"]).where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b"))
-    components = connected_components(_join_groups(members, texts, size, percent).unionByName(same))
-    return sizes.join(components, "id", "left").select(F.col("id").alias(key), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
+    components = connected_components(_join_groups(members, texts, size, percent)).toDF("first", "component")
+    placed = sizes.join(firsts, ["size", "digest"], "left").withColumn("first", F.coalesce("first", "id")).join(components, "first", "left")
+    return placed.select(F.col("id").alias(key), F.col("size").alias("n_shingles"), F.coalesce("component", "first").alias("component_id"))

@@ -57,7 +57,7 @@ def silver_cash_flow(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _ledger_for_products(spark: SparkSession, source_dir: str) -> DataFrame:
     _session(spark)
-    return finance.silver_cash_flow(read_table(spark, source_dir, "fin_cash_flow"), run_time(), compact=True)
+    return finance.silver_cash_flow(read_table(spark, source_dir, "fin_cash_flow"), run_time())
 
 
 def cash_movements(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -67,12 +67,16 @@ def cash_movements(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def income_statement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly cash-basis income statement."""
-    return finance.income_statement(cash_movements(spark, source_dir))
+    _session(spark)
+    ledger = finance.silver_cash_flow(read_table(spark, source_dir, "fin_cash_flow"), run_time(), ["data_movimento", "tipo_referencia", "valor"])
+    return finance.income_statement(finance.statement_amounts(ledger))
 
 
 def dim_cash_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     """Day calendar spanning the cash ledger."""
-    return finance.dim_cash_calendar(_ledger_for_products(spark, source_dir))
+    _session(spark)
+    dates = read_table(spark, source_dir, "fin_cash_flow").select("data_movimento")
+    return finance.dim_cash_calendar(finance.silver_cash_flow(dates, run_time()))
 
 
 def cleanse_required_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -117,14 +121,19 @@ def _marketing_silver(spark: SparkSession, source_dir: str, table: str) -> DataF
     return marketing.MARKETING_SOURCES[table](read_table(spark, source_dir, table), run_time())
 
 
-def _customers_for_products(spark: SparkSession, source_dir: str) -> DataFrame:
+def _customers_for_products(spark: SparkSession, source_dir: str, columns: list[str] | None = None) -> DataFrame:
     _session(spark)
-    return marketing.silver_customer(read_table(spark, source_dir, "crm_customer"), run_time(), compact=True)
+    return marketing.silver_customer(read_table(spark, source_dir, "crm_customer"), run_time(), columns)
 
 
 def _leads_for_products(spark: SparkSession, source_dir: str) -> DataFrame:
     _session(spark)
-    return marketing.silver_lead(read_table(spark, source_dir, "crm_lead"), run_time(), compact=True)
+    return marketing.silver_lead(read_table(spark, source_dir, "crm_lead"), run_time(), ["id_lead", "id_cliente", "data_entrada", "fonte", "status"])
+
+
+def _interactions_for_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    _session(spark)
+    return marketing.silver_interaction(read_table(spark, source_dir, "crm_interaction"), run_time(), ["id_interacao", "id_lead", "id_campanha", "data_hora"])
 
 
 def silver_customer(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -163,32 +172,34 @@ def campaign_performance(spark: SparkSession, source_dir: str) -> DataFrame:
         silver_campaign(spark, source_dir),
         silver_ad(spark, source_dir),
         silver_email_blast(spark, source_dir),
-        silver_interaction(spark, source_dir),
+        _interactions_for_products(spark, source_dir),
     )
 
 
 def conversion_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily lead funnel by source and attributed campaign."""
     return marketing.conversion_funnel(
-        _leads_for_products(spark, source_dir), _customers_for_products(spark, source_dir), silver_interaction(spark, source_dir)
+        _leads_for_products(spark, source_dir),
+        _customers_for_products(spark, source_dir, ["id_cliente", "data_cadastro"]),
+        _interactions_for_products(spark, source_dir),
     )
 
 
 def customer_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer profile with first-lead source and reached interactions."""
     return marketing.customer_profile(
-        _customers_for_products(spark, source_dir), _leads_for_products(spark, source_dir), silver_interaction(spark, source_dir)
+        _customers_for_products(spark, source_dir), _leads_for_products(spark, source_dir), _interactions_for_products(spark, source_dir)
     )
 
 
 def role_masked_view(spark: SparkSession, source_dir: str, privileged: bool = False) -> DataFrame:
     """Customer e-mails as a non-privileged reader sees them (privileged=True shows them whole)."""
-    return marketing.role_masked_view(_customers_for_products(spark, source_dir), privileged)
+    return marketing.role_masked_view(_customers_for_products(spark, source_dir, ["id_cliente", "email"]), privileged)
 
 
 def approx_leads_per_campaign(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate distinct leads per campaign and month."""
-    return marketing.approx_leads_per_campaign(silver_interaction(spark, source_dir))
+    return marketing.approx_leads_per_campaign(_interactions_for_products(spark, source_dir))
 
 
 def constraint_audit(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,8 +14,8 @@ large group of identical copies collapses before it is shuffled.
 
 Whether a row is valid depends only on the row, so the strict and required policies drop invalid rows
 *before* de-duplicating: only surviving rows are shuffled.  When the source guarantees that rows
-sharing a key are copies (`ColumnSpec.copy_key`), de-duplication groups by that key alone, so the
-shuffle carries only the columns a job actually uses instead of every raw column.
+sharing a key are copies (`ColumnSpec.copy_key`), the shuffle carries only the key and the columns that a
+job asks for instead of every raw column.
 """
 
 from __future__ import annotations
@@ -68,33 +68,23 @@ class ColumnSpec:
         return None
 
 
-def dedup_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per key, for sources whose rows sharing a key are identical copies.
-
-    Written as a grouped aggregate (the plan `dropDuplicates(keys)` produces) because that form also
-    combines with every later operator; `first` is exact here since the copies are identical.
-    """
-    others = [c for c in df.columns if c not in keys]
-    return df.groupBy(*keys).agg(*[F.first(c).alias(c) for c in others]).select(*df.columns)
-
-
 def row_digest(columns: list[str]) -> Column:
     """SHA-256 of a whole row (as JSON, so NULL and '' differ): equal rows, equal digests."""
     return F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in columns])), 256)
 
 
-def dedup_exact(df: DataFrame, copy_key: tuple[str, ...] = (), compact: bool = False) -> DataFrame:
-    """Remove rows identical in every column.
+def dedup_exact(df: DataFrame, copy_key: tuple[str, ...] = (), columns: list[str] | None = None) -> DataFrame:
+    """Remove rows identical in every column, and return `columns` (all by default).
 
-    With a copy key, rows sharing the key (which the source guarantees to be identical) are reduced
-    to one.  With `compact`, rows are grouped by a digest of the whole row instead of by every
-    column, so a consumer that needs a few columns shuffles only the digest and those columns.
+    A job that needs a few columns names them; only those are then shuffled, with the copy key, whose
+    rows the source guarantees to be identical, or else with a digest of the whole row.  All columns
+    are grouping keys, so Spark hashes the rows and never sorts them.
     """
+    if columns is None:
+        return df.distinct()
     if copy_key:
-        return dedup_by_key(df, list(copy_key))
-    if compact:
-        return dedup_by_key(df.withColumn("__row", row_digest(df.columns)), ["__row"]).drop("__row")
-    return df.dropDuplicates()
+        return df.select(*copy_key, *[c for c in columns if c not in copy_key]).distinct().select(*columns)
+    return df.select(row_digest(df.columns).alias("__row"), *columns).distinct().drop("__row")
 
 
 def stamp(df: DataFrame, run_ts: dt.datetime, name: str = "ingest_timestamp") -> DataFrame:
@@ -130,21 +120,20 @@ def strict_clean(
     run_ts: dt.datetime | None,
     extra_checks: dict[str, Column] | None = None,
     deduplicate: bool = True,
-    compact: bool = False,
+    columns: list[str] | None = None,
 ) -> DataFrame:
     """Drop repeats, rows with any NULL, and rows whose listed columns fail to parse.
 
     A number fails when it is negative, a slug when it is a placeholder token ('' passes).
     `extra_checks` are further named predicates over the parsed row that must hold.  A stream that
     de-duplicates on its own passes `deduplicate=False`; `run_ts=None` adds no load time;
-    `compact` de-duplicates by row digest (see `dedup_exact`).
+    `columns` limits the result to the columns a job needs (see `dedup_exact`).
     """
-    columns = df.columns
     base = df.na.drop(how="any")
     cols, oks = _parsed_and_checks(base, spec)
     flags = [f"__ok{i}" for i in range(len(oks))]
     exact = deduplicate and not spec.copy_key
-    raw = [F.col(c).alias(f"__raw_{c}") for c in columns] if exact else []
+    raw = [F.col(c).alias(f"__raw_{c}") for c in df.columns] if exact else []
     staged = base.select(*raw, *cols, *[ok.alias(f) for ok, f in zip(oks, flags)])
     cond = F.lit(True)
     for f in flags:
@@ -153,21 +142,21 @@ def strict_clean(
         cond = cond & check
     valid = staged.filter(cond)
     if not deduplicate:
-        out = valid.select(*columns)
+        out = valid.select(*(columns or df.columns))
     elif spec.copy_key:
         # Key columns are ids that pass through unparsed, so the parsed key equals the raw key.
-        out = dedup_by_key(valid.select(*columns), list(spec.copy_key))
+        out = dedup_exact(valid.select(*df.columns), spec.copy_key, columns)
     else:
-        survivors = dedup_exact(valid.select(*[F.col(f"__raw_{c}").alias(c) for c in columns]), compact=compact)
+        survivors = dedup_exact(valid.select(*[F.col(f"__raw_{c}").alias(c) for c in df.columns]), columns=columns)
         out = survivors.select(*_parsed_and_checks(survivors, spec)[0])
     return out if run_ts is None else stamp(out, run_ts)
 
 
 def lenient_clean(
-    df: DataFrame, spec: ColumnSpec, run_ts: dt.datetime, null_negatives: bool = False, compact: bool = False
+    df: DataFrame, spec: ColumnSpec, run_ts: dt.datetime, null_negatives: bool = False, columns: list[str] | None = None
 ) -> DataFrame:
     """Drop repeats and keep every row; a value that fails to parse (or a placeholder slug) is NULL."""
-    base = dedup_exact(df, spec.copy_key, compact)
+    base = dedup_exact(df, spec.copy_key, columns)
     cols = []
     for name in base.columns:
         value = spec.parsed(name)
@@ -183,7 +172,7 @@ def lenient_clean(
 
 
 def required_clean(
-    df: DataFrame, spec: ColumnSpec, required: list[str], unsigned: list[str], columns: list[str], compact: bool = True
+    df: DataFrame, spec: ColumnSpec, required: list[str], unsigned: list[str], columns: list[str]
 ) -> DataFrame:
     """Drop repeats, parse, drop rows with a NULL required column, and make `unsigned` columns absolute.
 
@@ -210,7 +199,7 @@ def required_clean(
     for name in required:
         cond = cond & F.col(name).isNotNull()
     survivors = staged.filter(cond).select(*[F.col(f"__raw_{c}").alias(c) for c in raw_cols])
-    deduped = dedup_exact(survivors, spec.copy_key, compact)
+    deduped = dedup_exact(survivors, spec.copy_key, columns)
     return deduped.select(*parse(deduped)).select(*columns)
 
 

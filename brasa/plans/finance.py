@@ -91,13 +91,12 @@ CALENDAR_CONTRACT = Contract(
 )
 
 
-def silver_cash_flow(raw: DataFrame, run_ts: dt.datetime, compact: bool = False) -> DataFrame:
+def silver_cash_flow(raw: DataFrame, run_ts: dt.datetime, columns: list[str] | None = None) -> DataFrame:
     """Typed ledger: every de-duplicated row kept, values that do not parse become NULL.
 
-    Products that read only some ledger columns pass `compact=True`: repeats are then found by a
-    digest of the raw row, and the free-text columns they do not use are never shuffled.
+    Products that read only some ledger columns name them in `columns`; the others are never shuffled.
     """
-    return lenient_clean(raw, LEDGER_SPEC, run_ts, compact=compact)
+    return lenient_clean(raw, LEDGER_SPEC, run_ts, columns=columns)
 
 
 def statement_group(reference_type) -> F.Column:
@@ -127,6 +126,13 @@ def cash_movements(silver: DataFrame) -> DataFrame:
     )
 
 
+def statement_amounts(silver: DataFrame) -> DataFrame:
+    """The movements' columns that the statement reads: month, statement group and amount."""
+    return silver.filter(F.col("tipo_referencia").isNotNull()).select(
+        F.date_format("data_movimento", "yyyy-MM").alias("ano_mes"), statement_group(F.col("tipo_referencia")).alias("grupo_dre"), "valor"
+    )
+
+
 def income_statement(movements: DataFrame) -> DataFrame:
     """Monthly statement in one aggregate over the movements.
 

@@ -49,7 +49,7 @@ def _lower_trim(name: str) -> F.Column:
     return F.lower(F.trim(F.col(name)))
 
 
-def silver_customer(raw: DataFrame, run_ts: dt.datetime, compact: bool = False) -> DataFrame:
+def silver_customer(raw: DataFrame, run_ts: dt.datetime, columns: list[str] | None = None) -> DataFrame:
     """Customers with a real registration date, a valid e-mail and phone, and a canonical channel."""
     spec = ColumnSpec(
         dates=("data_cadastro",),
@@ -66,16 +66,16 @@ def silver_customer(raw: DataFrame, run_ts: dt.datetime, compact: bool = False)
         "telefone": F.length("telefone").between(10, 11),
         "origem": F.col("origem") != ORIGIN_PLACEHOLDER,
     }
-    return strict_clean(raw, spec, run_ts, checks, compact=compact)
+    return strict_clean(raw, spec, run_ts, checks, columns=columns)
 
 
-def silver_lead(raw: DataFrame, run_ts: dt.datetime, compact: bool = False) -> DataFrame:
+def silver_lead(raw: DataFrame, run_ts: dt.datetime, columns: list[str] | None = None) -> DataFrame:
     """Leads with parsed entry and conversion dates and slugged status, stage and source.
 
-    `compact` finds repeats by a digest of the raw row, for products that read a few columns.
+    Products that read a few columns name them in `columns`.
     """
     spec = ColumnSpec(dates=("data_entrada", "data_conversao"), slugs=("status", "etapa_funil", "fonte"))
-    return strict_clean(raw, spec, run_ts, compact=compact)
+    return strict_clean(raw, spec, run_ts, columns=columns)
 
 
 def silver_interaction_spec() -> tuple[ColumnSpec, dict]:
@@ -92,10 +92,10 @@ def silver_interaction_spec() -> tuple[ColumnSpec, dict]:
     return spec, {}
 
 
-def silver_interaction(raw: DataFrame, run_ts: dt.datetime) -> DataFrame:
+def silver_interaction(raw: DataFrame, run_ts: dt.datetime, columns: list[str] | None = None) -> DataFrame:
     """Interactions with a parsed event time and slugged type and channel, synonyms merged."""
     spec, checks = silver_interaction_spec()
-    return strict_clean(raw, spec, run_ts, checks)
+    return strict_clean(raw, spec, run_ts, checks, columns=columns)
 
 
 def silver_campaign(raw: DataFrame, run_ts: dt.datetime) -> DataFrame:

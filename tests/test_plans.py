@@ -37,3 +37,10 @@ def test_result_does_not_depend_on_partitioning(spark, data_root, name):
         assert results[0] == results[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+@pytest.mark.parametrize("job", ["silver_interaction", "approx_leads_per_campaign", "cash_movements", "income_statement", "cleanse_required_ledger"])
+def test_repeats_are_removed_without_sorting(spark, data_root, job):
+    plan = getattr(entrypoints, job)(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan
+    assert "SortAggregate" not in plan

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from brasa.llm.arrays import lower_ascii, mix, slices, span_hashes, utf8, words
 from brasa.llm.components import connected_components
-from brasa.llm.selection import with_keys
+from brasa.llm.selection import BROADCAST_KEYS, with_keys
 from brasa.operators.staging import materialize
 
 #: Rounds in which each document tries the head of one of its groups, before groups are searched whole.
@@ -186,8 +186,10 @@ def _group_candidates(open_: DataFrame, texts: DataFrame, size: int, percent: in
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (`a`, `b`) whose texts are similar."""
-    left, right = texts.toDF("a", "text_a"), texts.toDF("b", "text_b")
+    """The pairs (`a`, `b`) whose texts are similar.  Only texts in a pair are shuffled."""
+    pairs = materialize(pairs)
+    left = with_keys(texts, pairs.select("a"), "id").toDF("a", "text_a")
+    right = texts.toDF("b", "text_b").join(F.broadcast(pairs) if pairs.count() <= BROADCAST_KEYS else pairs, "b")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text_b"):
@@ -196,7 +198,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
             ok = [_similar(sets[i], b, percent) for i, b in zip(column.indices.to_pylist(), shingle_sets(part.column("text_b"), size), strict=True)]
             yield part.select(["a", "b"]).filter(pa.array(ok))
 
-    return pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
+    return right.join(left, "a").select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
 
 
 def _join_groups(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:

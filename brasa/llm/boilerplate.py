@@ -7,17 +7,19 @@ from pyspark.sql import functions as F
 
 from brasa.operators.staging import materialize
 
-#: Sites whose repeated lines are sent to every executor; with more, the join is a salted shuffle.
-BROADCAST_SITES = 20_000
+#: Repeated lines of all sites that are sent to every executor; with more, the join is a salted shuffle.
+BROADCAST_LINES = 2_000_000
 SALTS = 32
 _LINE_HASHES = "transform(split({text}, '\\n'), line -> if(trim(line) = '', null, xxhash64(trim(line))))"
 
 
-def site_boilerplate(docs: DataFrame, site: str = "source", text: str = "text", max_ratio: float = 0.1, min_pages: int = 5) -> DataFrame:
+def site_boilerplate(docs: DataFrame, site: str = "source", text: str = "text", max_ratio: float = 0.01, min_pages: int = 5) -> DataFrame:
     """Hashes of the boilerplate lines of each site: `site`, `lines`.
 
     A line is boilerplate when more than `max_ratio` of the site's pages, and at least `min_pages`,
-    hold it.  Pages with the same text count as one, so copies of a page don't condemn its lines.
+    hold it.  Pages written one by one hardly share a whole line, while the menus and footers of one
+    section of a site may stand on only a few per cent of its pages; hence the low ratio.  Pages with
+    the same text count as one, so copies of a page don't condemn its lines.
     """
     pages = docs.select(F.col(f"`{site}`").alias("site"), F.xxhash64(f"`{text}`").alias("page"), F.expr(f"array_distinct(array_compact({_LINE_HASHES.format(text=f'`{text}`')}))").alias("lines")).where(F.col(f"`{text}`").isNotNull())
     totals = pages.select("site", "page").distinct().groupBy("site").agg(F.count("*").alias("total"))
@@ -26,7 +28,7 @@ def site_boilerplate(docs: DataFrame, site: str = "source", text: str = "text",
     return frequent.groupBy("h.site").agg(F.collect_list("line").alias("lines"))
 
 
-def drop_site_boilerplate(docs: DataFrame, site: str = "source", text: str = "text", max_ratio: float = 0.1, min_pages: int = 5) -> DataFrame:
+def drop_site_boilerplate(docs: DataFrame, site: str = "source", text: str = "text", max_ratio: float = 0.01, min_pages: int = 5) -> DataFrame:
     """The documents without their site's boilerplate lines, plus `lines_dropped`.
 
     Lines are compared without surrounding spaces; blank lines stay.  A null text stays null and drops
@@ -35,7 +37,7 @@ def drop_site_boilerplate(docs: DataFrame, site: str = "source", text: str = "te
     found = materialize(site_boilerplate(docs, site, text, max_ratio, min_pages)).select(F.col("site").alias("_site"), F.col("lines").alias("_lines"))
     same_site = F.col(f"`{site}`").eqNullSafe(F.col("_site"))
     names = [c for c in docs.columns if c != "lines_dropped"]
-    if found.count() <= BROADCAST_SITES:
+    if (found.agg(F.sum(F.size("_lines"))).first()[0] or 0) <= BROADCAST_LINES:
         joined = docs.join(F.broadcast(found), same_site, "left")
     else:
         salted = found.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))

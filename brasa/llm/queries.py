@@ -56,7 +56,7 @@ def token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cleaned_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document without the lines its site repeats on more than a tenth of its pages."""
+    """Every document without the lines its site repeats on more than a hundredth of its pages."""
     return drop_site_boilerplate(read_table(spark, source_dir, "documents")).select("doc_id", "text", "lines_dropped")
 
 

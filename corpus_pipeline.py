@@ -30,7 +30,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Remove lines that a source repeats on more than a tenth of its documents."""
+    """Remove lines that a source repeats on more than a hundredth of its documents."""
     return drop_site_boilerplate(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

@@ -3,7 +3,8 @@
 Similar sets have similar sizes, so documents meet in tiles of neighbouring size bands.  In a tile,
 sets that are similar enough differ in at most D shingles.  Shingles are dealt by hash into more than
 D buckets, so such sets agree on a whole bucket; a hash of each bucket's content is what documents are
-joined on.  Buckets with one shingle or none say little and are left out where enough others remain.
+joined on.  Buckets with one shingle or none say little and are left out where enough others remain;
+empty ones, which unrelated documents share, are the last resort.
 Candidates are verified: bit counts of hashed bitmaps bound the overlap from above, and what passes
 goes through an exact intersection of the sorted shingles.
 """
@@ -83,12 +84,14 @@ class Tiles:
             held = np.diff(np.append(edge, len(of)))
             who = of[edge]
             named = mix((tile[who].astype(np.uint64) << np.uint64(40)) + bucket[edge])
-            strong = np.bincount(who[held > 1], minlength=len(sets))
-            weak_too = buckets - strong > spare
-            chosen = (held > 1) | weak_too[who]
+            # Similar sets agree on more than `spare` buckets.  Where all of those hold one shingle at most, both
+            # sets have more than `spare` such buckets and add them; where all are empty, both add their empty ones.
+            singles_too = buckets - np.bincount(who[held > 1], minlength=len(sets)) > spare
+            empty_too = buckets - np.bincount(who, minlength=len(sets)) > spare
+            chosen = (held > 1) | singles_too[who]
             keys.append(mix(np.add.reduceat(mix(content), edge) ^ named)[chosen])
             owners.append(who[chosen])
-            for one in np.flatnonzero(weak_too & used):
+            for one in np.flatnonzero(empty_too & used):
                 empty = np.setdiff1d(np.arange(buckets[one], dtype=np.uint64), bucket[of == one])
                 keys.append(mix(mix((np.uint64(tile[one]) << np.uint64(40)) + empty)))
                 owners.append(np.full(len(empty), one))

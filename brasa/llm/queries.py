@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brasa.llm.boilerplate import drop_site_boilerplate
+from brasa.llm.bpe import decode_ids, encode_texts
+from brasa.llm.codebooks import codebooks_digest, compress_vectors
 from brasa.llm.decontaminate import find_leaks
 from brasa.llm.hamming import nearest_codes, sign_code
 from brasa.llm.jaccard import near_duplicates
@@ -17,6 +19,8 @@ from brasa.llm.packing import pack_pieces, token_pieces
 from brasa.llm.passages import remove_repeated_passages
 from brasa.llm.quality import fit_quality, score_quality
 from brasa.llm.tokens import count_tokens
+from brasa.llm.whitening import whiten
+from brasa.operators.staging import materialize
 from brasa.sources.tables import read_table
 
 
@@ -85,3 +89,45 @@ def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def unrepeated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is left of every document without strings of 400 bytes that occur more than once."""
     return remove_repeated_passages(read_table(spark, source_dir, "documents")).drop("kept")
+
+
+def whitened_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The coordinates of every embedding on the 16 main axes of all, one row per axis."""
+    rows = whiten(read_table(spark, source_dir, "embeddings"), "vec_id", "embedding", components=16)
+    axes = rows.select("*", F.posexplode("whitened").alias("axis", "value"))
+    return axes.select(
+        "vec_id",
+        (F.col("axis") + 1).alias("component"),
+        "n",
+        F.expr("try_cast(deviation as long)").alias("deviation"),
+        F.col("value").alias("whitened"),
+        F.expr("explained[axis]").alias("explained"),
+        "identity_error",
+    )
+
+
+def vector_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding as 16 codebook entries, with its error and that of all vectors with its label."""
+    vectors = read_table(spark, source_dir, "embeddings").select("vec_id", "embedding", "label")
+    coded, codebooks = compress_vectors(vectors, "vec_id", "embedding", parts=16, entries=64, rounds=2)
+    coded = materialize(coded.select("vec_id", "label", "code", "error"))
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks_digest(codebooks)).alias("codebooks_sha256"),
+    )
+
+
+def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    tokenizer = _tokenizer("byte_bpe_50k.json")
+    encoded = encode_texts(read_table(spark, source_dir, "documents").select("doc_id", "text"), tokenizer).drop("text")
+    return decode_ids(encoded, tokenizer).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

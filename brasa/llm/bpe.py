@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import sys
 import unicodedata
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +32,8 @@ _CUT = regex.compile(rf"(?<=[^{_SPACE}])(?={_SPACE})")
 _CUT_CHARS = 1_000_000
 #: Code points that Python's tables don't know yet.  Which of them are letters depends on a library's age.
 _UNKNOWN = np.array([unicodedata.category(chr(c)) == "Cn" for c in range(sys.maxunicode + 1)])
+#: Words of at most this many bytes are merged together.
+_SHORT = 64
 _MEMO_WORDS, _MEMO_CHARS = 500_000, 8_000_000
 #: Vocabularies write a byte as a printable character: these stand for themselves, the others follow at 256.
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -60,11 +63,60 @@ class Merges:
         pairs = [p.split(" ") if isinstance(p, str) else p for p in model["merges"]]
         self.made = [vocabulary[a + b] for a, b in pairs]
         self.rank = {(vocabulary[a], vocabulary[b]): i for i, (a, b) in reversed([*enumerate(pairs)])}
-        self.memo: dict[str, bytes] = {}
-        self.chars = 0
+        order = sorted(self.rank, key=lambda pair: (pair[0] << 32) + pair[1])
+        #: The same merges for arrays: pairs in order with their ranks, and those of single bytes as a table.
+        self.pairs = np.array([(a << 32) + b for a, b in order] + [np.iinfo(np.int64).max])
+        self.ranks = np.array([self.rank[pair] for pair in order] + [len(pairs)], np.int32)
+        self.makes = np.array(self.made, np.int32)
+        self.singles = np.array(self.first, np.int32)
+        self.of_bytes = self._ranks(np.repeat(self.singles, 256), np.tile(self.singles, 256)).reshape(256, 256)
+        self.special = {t: np.array([i], "<i4").tobytes() for t, i in self.added.items()}
+        self.memo, self.chars = dict(self.special), 0
+
+    def _ranks(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The merge of each pair of tokens; the number of merges where there is none."""
+        pair = (a.astype(np.int64) << 32) + b
+        at = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[at] == pair, self.ranks[at], np.int32(len(self.made)))
+
+    def merged_together(self, words: list[bytes], width: int) -> list[bytes]:
+        """The token ids of short words, as bytes: a segment tree of `width` leaves each, one merge of each at a time."""
+        n, none = width, np.int32(len(self.made) * width)
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        data = np.frombuffer(b"".join(w.ljust(n, b"\0") for w in words), np.uint8).reshape(-1, n)
+        places = np.arange(n)
+        # One column more than places: what follows the last token and precedes the first.
+        tokens = np.full((len(words), n + 1), -1, np.int32)
+        tokens[:, :n] = np.where(places < sizes[:, None], self.singles[data], -1)
+        after, before = np.tile(np.arange(1, n + 2), (len(words), 1)), np.tile(np.arange(-1, n), (len(words), 1))
+        before[:, 0] = n
+        tree = np.full((len(words), 2 * n), none, np.int32)
+        tree[:, n:-1] = np.where(places[1:] < sizes[:, None], self.of_bytes[data[:, :-1], data[:, 1:]] * n + places[:-1], none)
+        np.minimum(tree, none, out=tree)
+        for level in (n >> k for k in range(1, n.bit_length())):
+            tree[:, level : 2 * level] = np.minimum(tree[:, 2 * level : 4 * level : 2], tree[:, 2 * level + 1 : 4 * level : 2])
+        row = np.flatnonzero(tree[:, 1] < none)
+        while len(row):
+            merge, i = np.divmod(tree[row, 1], n)
+            gone, left = after[row, i], before[row, i]
+            right = after[row, gone]
+            made = self.makes[merge]
+            tokens[row, i], tokens[row, gone] = made, -1
+            after[row, i], before[row, right] = right, i
+            before[row, i] = left
+            for place, rank in ((gone, len(self.made)), (i, self._ranks(made, tokens[row, right])), (np.where(left < n, left, gone), self._ranks(tokens[row, left], made))):
+                node = n + place
+                tree[row, node] = np.minimum(rank * n + place, none)
+                for _ in range(n.bit_length() - 1):
+                    node >>= 1
+                    tree[row, node] = np.minimum(tree[row, 2 * node], tree[row, 2 * node + 1])
+            row = row[tree[row, 1] < none]
+        kept = tokens >= 0
+        flat, ends = tokens[kept].astype("<i4").tobytes(), (np.cumsum(kept.sum(axis=1)) * 4).tolist()
+        return [flat[a:b] for a, b in zip([0, *ends], ends)]
 
     def merged(self, word: bytes) -> list[int]:
-        """The token ids of one word."""
+        """The token ids of one word of any length."""
         tokens = [self.first[b] for b in word]
         n, rank, made = len(tokens), self.rank.get, self.made
         none = len(made) * n
@@ -100,30 +152,52 @@ class Merges:
 
         return [text[a:b] for _, (a, b) in ByteLevel(add_prefix_space=False).pre_tokenize_str(text)]
 
-    def _plain(self, text: str) -> Iterator[bytes]:
-        """The ids of a text without added tokens, a stretch at a time."""
+    def _stretches(self, text: str) -> Iterator[str]:
+        """The text in parts of bounded length that can be encoded alone; added tokens are parts of their own."""
         start = 0
-        while start < len(text):
-            cut = _CUT.search(text, start + _CUT_CHARS) if len(text) > start + _CUT_CHARS else None
-            end = cut.start() if cut else len(text)
-            words = self._words(text[start:end])
-            if len(self.memo) > _MEMO_WORDS or self.chars > _MEMO_CHARS:
-                self.memo, self.chars = {}, 0
-            memo = self.memo
-            for word in set(words).difference(memo):
-                memo[word] = np.array(self.merged(word.encode()), "<i4").tobytes()
-                self.chars += len(word)
-            yield b"".join(map(memo.__getitem__, words))
-            start = end
-
-    def encode(self, text: str) -> np.ndarray:
-        """The token ids of a text; the text of an added token stands for that token."""
-        found, start = [], 0
-        for special in self.split_added.finditer(text) if self.split_added else ():
-            found += [*self._plain(text[start : special.start()]), np.array([self.added[special.group()]], "<i4").tobytes()]
-            start = special.end()
-        found += self._plain(text[start:] if start else text)
-        return np.frombuffer(b"".join(found), "<i4")
+        for special in [*(self.split_added.finditer(text) if self.split_added else ()), None]:
+            end = special.start() if special else len(text)
+            while start < end:
+                cut = _CUT.search(text, start + _CUT_CHARS, end) if end - start > _CUT_CHARS else None
+                yield text[start : (start := cut.start() if cut else end)]
+            if special:
+                yield special.group()
+                start = special.end()
+
+    def _learn(self, words: set[str]) -> None:
+        """Merge the words that aren't known yet."""
+        if len(self.memo) > _MEMO_WORDS or self.chars > _MEMO_CHARS:
+            self.memo, self.chars = dict(self.special), 0
+        by_width = defaultdict(list)
+        for word in words.difference(self.memo):
+            data = word.encode()
+            by_width[max(8, 1 << (len(data) - 1).bit_length())].append((word, data))
+        for width, new in by_width.items():
+            names, data = zip(*new, strict=True)
+            ids = self.merged_together(data, width) if width <= _SHORT else [np.array(self.merged(d), "<i4").tobytes() for d in data]
+            self.memo.update(zip(names, ids, strict=True))
+            self.chars += sum(map(len, names))
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The token ids of each text; the text of an added token stands for that token."""
+        found: list[list[bytes]] = [[] for _ in texts]
+        held, size = [], 0
+
+        def flush() -> None:
+            words = [[part] if part in self.added else self._words(part) for _, part in held]
+            self._learn(set().union(*words))
+            for (i, _), own in zip(held, words, strict=True):
+                found[i].append(b"".join(map(self.memo.__getitem__, own)))
+
+        for i, text in enumerate(texts):
+            for part in self._stretches(text):
+                held.append((i, part))
+                size += len(part)
+                if size >= _CUT_CHARS:
+                    flush()
+                    held, size = [], 0
+        flush()
+        return [np.frombuffer(b"".join(f), "<i4") for f in found]
 
     def decode(self, ids: list[int]) -> str:
         """The text of token ids; bytes that aren't UTF-8 become replacement characters."""
@@ -162,7 +236,7 @@ def encode_texts(df: DataFrame, tokenizer: str, text: str = "text", ids: str = "
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, text):
-            found = [load().encode(t or "") for t in part.column(text).to_pylist()]
+            found = load().encode([t or "" for t in part.column(text).to_pylist()])
             ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
             yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))], names=[*kept, ids])
 

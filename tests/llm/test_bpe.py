@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 
 from brasa.llm import bpe
@@ -37,10 +38,16 @@ def test_ids_and_decoded_texts_equal_the_library(spark, path):
 
 def test_long_texts_are_cut_between_words_only(path, monkeypatch):
     merges = Merges(open(path, encoding="utf-8").read())
-    whole = [merges.encode(t or "").tolist() for t in texts()]
+    whole = [i.tolist() for i in merges.encode([t or "" for t in texts()])]
     monkeypatch.setattr(bpe, "_CUT_CHARS", 5)
     monkeypatch.setattr(bpe, "_MEMO_WORDS", 3)
-    assert [merges.encode(t or "").tolist() for t in texts()] == whole
+    assert [merges.encode([t or ""])[0].tolist() for t in texts()] == whole
+
+
+def test_words_merged_together_equal_words_merged_alone(path):
+    merges, rng = Merges(open(path, encoding="utf-8").read()), random.Random(3)
+    words = ["".join(rng.choice("etaoin sé") for _ in range(rng.randint(1, 30))).encode() for _ in range(2000)]
+    assert [np.frombuffer(i, "<i4").tolist() for i in merges.merged_together(words, 64)] == [merges.merged(w) for w in words]
 
 
 def test_broken_bytes_decode_like_the_library(path):

@@ -23,18 +23,28 @@ def _moved(ids: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     return ids.join(target, column, "left").withColumn(column, F.coalesce("__target", column)).drop("__target")
 
 
+def _followed(moves: DataFrame) -> DataFrame:
+    """Moves from each id to where its moves end; every pass doubles their reach."""
+    while True:
+        further = moves.toDF("component", "next")
+        passed = materialize(moves.join(further, "component", "left").select("id", F.coalesce("next", "component").alias("component"), F.col("next").isNotNull().alias("moved")))
+        moves = passed.drop("moved")
+        if passed.where("moved").isEmpty():
+            return moves
+
+
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """The smallest id reachable from each id that has a smaller one in reach: `id`, `component`.
 
-    Each round moves every id to its smallest neighbour's smallest neighbour and the links with it, until
-    no link joins different ids.  Groups around one id take a single round.  Each round is kept in
-    the shared folder.
+    Each round moves every id to its smallest neighbour, on to that one's and so on, and the links with it,
+    until no link joins different ids.  A round at least halves the ids that still have links, however long a
+    chain they form.  Each round is kept in the shared folder.
     """
     edges = materialize(_ordered(links, a, b))
     found = None
     while found is None or not edges.isEmpty():
         nearest = edges.groupBy(F.col("u").alias("id")).agg(F.min("v").alias("component"))
-        moves = materialize(_moved(nearest, "component", nearest).select("id", "component"))
+        moves = _followed(nearest)
         if found is None:
             found = moves
         else:

@@ -26,7 +26,7 @@ from brasa.operators.staging import materialize
 #: Rounds in which each document tries the head of one of its groups, before groups are searched whole.
 STAR_ROUNDS = 2
 #: Documents on either side of a tile when a group is searched whole.
-TILE_ROWS = 512
+TILE_ROWS = 256
 
 
 def shingle_sets(text: pa.Array, size: int) -> list[np.ndarray]:
@@ -122,49 +122,63 @@ def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     words = min(map(len, maps))
     if not _may_link(total, int(np.bitwise_count(folded(maps[0], words) ^ folded(maps[1], words)).sum()), percent):
         return False
+    return _overlap(a, b, percent)
+
+
+def _overlap(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """As `_similar`, by the exact intersection alone."""
     both = len(np.intersect1d(a, b, assume_unique=True))
-    return 100 * both >= percent * (total - both)
+    return 100 * both >= percent * (len(a) + len(b) - both)
+
 
+def _tile_links(tile: dict[str, np.ndarray], shingles: list[bytes], percent: int) -> np.ndarray:
+    """Links between a tile's sides that connect all of its similar documents, as rows of two ids.
 
-def _tile_candidates(tile: dict[str, np.ndarray], percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Ids of all pairs between a tile's sides that bit counts can't rule out and nothing connects yet."""
-    words = min(len(b) for b in tile["bits"]) // 8
-    maps = np.stack([folded(np.frombuffer(b, np.uint64), words) for b in tile["bits"]])
-    ids, sizes, component, side = tile["id"], tile["size"].astype(np.int64), tile["component"], tile["side"]
+    Pairs that bit counts can't rule out are tried from the closest on, unless what is connected already joins them.
+    """
+    sets = [np.frombuffer(s, np.uint64) for s in shingles]
+    maps = [bitmap(s) for s in sets]
+    words = min(map(len, maps))
+    maps = np.stack([folded(m, words) for m in maps])
+    _, component = np.unique(tile["component"], return_inverse=True)
+    ids, sizes, side = tile["id"], tile["size"].astype(np.int64), tile["side"]
     left, right = np.flatnonzero(side <= 1), np.flatnonzero(side >= 1)
     step = max(1, 2_000_000 // max(1, len(right) * words))
+    links = []
     for a in range(0, len(left), step):
         rows = left[a : a + step]
         differing = np.bitwise_count(maps[rows][:, None, :] ^ maps[right][None, :, :]).sum(axis=2, dtype=np.int64)
         open_ = (component[rows][:, None] != component[right][None, :]) & _may_link(sizes[rows][:, None] + sizes[right][None, :], differing, percent)
         i, j = np.nonzero(open_)
-        x, y = ids[rows[i]], ids[right[j]]
-        yield np.minimum(x, y), np.maximum(x, y)
+        closest = np.argsort(differing[i, j], kind="stable")
+        for x, y in zip(rows[i[closest]].tolist(), right[j[closest]].tolist(), strict=True):
+            if component[x] != component[y] and _overlap(sets[x], sets[y], percent):
+                component[component == component[y]] = component[x]
+                links.append((x, y))
+    return ids[np.array(links, np.int64).reshape(-1, 2)]
 
 
-def _group_candidates(open_: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """All pairs (`a`, `b`) of documents that share a key, may be similar and aren't connected yet.
+def _group_links(open_: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (`a`, `b`) that connect all similar documents which share a key and aren't connected yet.
 
-    Groups are dealt into blocks of about TILE_ROWS; each pair of blocks is a tile of its own.
+    Groups are dealt into blocks of about TILE_ROWS; each pair of blocks is a tile of its own, which gives fewer
+    links than it has documents.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array([bitmap(s).tobytes() for s in shingle_sets(part.column("text"), size)], pa.binary())], names=["id", "bits"])
+            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array([s.tobytes() for s in shingle_sets(part.column("text"), size)], pa.binary())], names=["id", "shingles"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
 
-        def candidates(rows: pa.Table) -> pa.RecordBatch:
+        def links(rows: pa.Table) -> pa.RecordBatch:
             names = ("id", "size", "component", "side", "key", "i", "j")
             columns = {c: rows.column(c).to_numpy() for c in names}
-            bits = rows.column("bits").to_pylist()
             new = np.any([np.diff(columns[c]) != 0 for c in ("key", "i", "j")], axis=0)
-            cuts = [0, *(np.flatnonzero(new) + 1).tolist(), len(bits)]
-            found = [(np.empty(0, np.int64),) * 2]
-            for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-                found += _tile_candidates({c: columns[c][a:b] for c in names[:4]} | {"bits": bits[a:b]}, percent)
-            pairs = np.unique(np.concatenate([np.stack(f, axis=1) for f in found]), axis=0)
+            cuts = [0, *(np.flatnonzero(new) + 1).tolist(), rows.num_rows]
+            found = [_tile_links({c: columns[c][a:b] for c in names[:4]}, rows.column("shingles").slice(a, b - a).to_pylist(), percent) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+            pairs = np.sort(np.concatenate(found), axis=1)
             return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
         for batch in batches:
@@ -175,16 +189,16 @@ def _group_candidates(open_: DataFrame, texts: DataFrame, size: int, percent: in
             last = [rows.column(c).to_numpy() for c in ("key", "i", "j")]
             done = int(np.flatnonzero(np.any([c != c[-1] for c in last], axis=0))[-1]) + 1 if any((c != c[-1]).any() for c in last) else 0
             if done:
-                yield candidates(rows.slice(0, done))
+                yield links(rows.slice(0, done))
             held = rows.slice(done).to_batches()
         if held:
-            yield candidates(pa.Table.from_batches(held))
+            yield links(pa.Table.from_batches(held))
 
     last = open_.groupBy("key").agg(F.floor((F.count("*") - 1) / TILE_ROWS).alias("last"))
     placed = open_.join(last, "key").withColumn("block", F.pmod(F.xxhash64("id"), F.col("last") + 1))
     tiled = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), "last")))
     tiled = tiled.select("key", "id", "size", "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), F.expr("case when block < other then 0 when block = other then 1 else 2 end").alias("side"))
-    signed = tiled.join(texts.mapInArrow(sign, "id long, bits binary"), "id")
+    signed = tiled.join(texts.mapInArrow(sign, "id long, shingles binary"), "id")
     return signed.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j").mapInArrow(search, "a long, b long").distinct()
 
 
@@ -220,9 +234,9 @@ def _join_groups(members: DataFrame, texts: DataFrame, size: int, percent: int)
             heads = open_.groupBy("key").agg(F.min(F.struct(order.alias("order"), "id", "component")).alias("head"))
             tried = open_.join(heads, "key").where("head.component <> component").groupBy("id", F.col("head.id").alias("head")).agg(F.sum("keys").alias("n")).where("n > 2")
             pairs = tried.groupBy("id").agg(F.max_by("head", F.struct("n", "head")).alias("a")).select("a", F.col("id").alias("b"))
+            found = materialize(_verified(pairs, texts, size, percent))
         else:
-            pairs = _group_candidates(open_, texts, size, percent)
-        found = materialize(_verified(pairs, texts, size, percent))
+            found = materialize(_group_links(open_, texts, size, percent))
         if round_ and found.isEmpty():
             continue
         links = links.unionByName(found)

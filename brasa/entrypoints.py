@@ -13,7 +13,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brasa.plans import finance, hierarchy, marketing, people_gold, people_jobs, people_silver, privacy, quality
+from brasa.plans import finance, hierarchy, marketing, people_gold, people_jobs, people_silver, privacy, quality, reports
 from brasa.sources import landing
 from brasa.sources.tables import ALL_TABLES, MARKETING_TABLES
 from brasa.session import configure
@@ -100,10 +100,23 @@ def finance_contract_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cash_statement_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Whole gated finance job; returns the published monthly statement."""
+    """Whole gated finance job; returns this run's monthly statement and whether it was published."""
     _session(spark)
-    run = finance.cash_statement_refresh(read_table(spark, source_dir, "fin_cash_flow"), lake_for(spark, source_dir), run_time())
-    return read_published(spark, run.statement_path, finance.STATEMENT_CONTRACT)
+    return finance.cash_statement_refresh(read_table(spark, source_dir, "fin_cash_flow"), lake_for(spark, source_dir), run_time()).statement
+
+
+def cash_position_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Money in, money out and the running balance of every day of the cash ledger."""
+    ledger = _ledger_for_products(spark, source_dir)
+    return reports.cash_position_daily(ledger, finance.dim_cash_calendar(ledger))
+
+
+def campaign_roi_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly ad spend, leads, conversions and cost per conversion of each campaign."""
+    _session(spark)
+    leads = marketing.silver_lead(read_table(spark, source_dir, "crm_lead"), run_time(), ["id_lead", "status", "data_conversao"])
+    silver = [_marketing_silver(spark, source_dir, t) for t in ("crm_campaign", "crm_ad")]
+    return reports.campaign_roi_monthly(*silver, interactions_for_products(spark, source_dir), leads)
 
 
 def contract_sla(spark: SparkSession, source_dir: str, now: dt.datetime | None = None) -> DataFrame:
@@ -126,12 +139,12 @@ def _customers_for_products(spark: SparkSession, source_dir: str, columns: list[
     return marketing.silver_customer(read_table(spark, source_dir, "crm_customer"), run_time(), columns)
 
 
-def _leads_for_products(spark: SparkSession, source_dir: str) -> DataFrame:
+def leads_for_products(spark: SparkSession, source_dir: str) -> DataFrame:
     _session(spark)
     return marketing.silver_lead(read_table(spark, source_dir, "crm_lead"), run_time(), ["id_lead", "id_cliente", "data_entrada", "fonte", "status"])
 
 
-def _interactions_for_products(spark: SparkSession, source_dir: str) -> DataFrame:
+def interactions_for_products(spark: SparkSession, source_dir: str) -> DataFrame:
     _session(spark)
     return marketing.silver_interaction(read_table(spark, source_dir, "crm_interaction"), run_time(), ["id_interacao", "id_lead", "id_campanha", "data_hora"])
 
@@ -172,23 +185,23 @@ def campaign_performance(spark: SparkSession, source_dir: str) -> DataFrame:
         silver_campaign(spark, source_dir),
         silver_ad(spark, source_dir),
         silver_email_blast(spark, source_dir),
-        _interactions_for_products(spark, source_dir),
+        interactions_for_products(spark, source_dir),
     )
 
 
 def conversion_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily lead funnel by source and attributed campaign."""
     return marketing.conversion_funnel(
-        _leads_for_products(spark, source_dir),
+        leads_for_products(spark, source_dir),
         _customers_for_products(spark, source_dir, ["id_cliente", "data_cadastro"]),
-        _interactions_for_products(spark, source_dir),
+        interactions_for_products(spark, source_dir),
     )
 
 
 def customer_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer profile with first-lead source and reached interactions."""
     return marketing.customer_profile(
-        _customers_for_products(spark, source_dir), _leads_for_products(spark, source_dir), _interactions_for_products(spark, source_dir)
+        _customers_for_products(spark, source_dir), leads_for_products(spark, source_dir), interactions_for_products(spark, source_dir)
     )
 
 
@@ -199,7 +212,7 @@ def role_masked_view(spark: SparkSession, source_dir: str, privileged: bool = Fa
 
 def approx_leads_per_campaign(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate distinct leads per campaign and month."""
-    return marketing.approx_leads_per_campaign(_interactions_for_products(spark, source_dir))
+    return marketing.approx_leads_per_campaign(interactions_for_products(spark, source_dir))
 
 
 def constraint_audit(spark: SparkSession, source_dir: str) -> DataFrame:

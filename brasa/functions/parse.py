@@ -30,6 +30,14 @@ TIMESTAMP_LAYOUTS = {
     "yyyy-MM-dd HH:mm:ss.SSS": r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}$",
 }
 
+# Time layouts: a time of day alone or after a date.
+TIME_LAYOUTS = {
+    "HH:mm:ss": r"^\d{2}:\d{2}:\d{2}$",
+    "HH:mm": r"^\d{2}:\d{2}$",
+    "yyyy-MM-dd HH:mm:ss": r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$",
+    "yyyy-MM-dd HH:mm": r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}$",
+}
+
 # Boolean spellings accepted after trim and lower-case.
 TRUE_TOKENS = ["true", "t", "1", "sim", "s", "yes", "y"]
 FALSE_TOKENS = ["false", "f", "0", "nao", "n", "no"]
@@ -51,11 +59,8 @@ def parse_timestamp_sql(x: str) -> str:
 
 def parse_time_sql(x: str) -> str:
     t = f"trim({x})"
-    ts = (
-        f"coalesce(CASE WHEN {t} RLIKE {lit(r'^\d{2}:\d{2}:\d{2}$')} THEN try_to_timestamp({t}, 'HH:mm:ss') END, "
-        f"CASE WHEN {t} RLIKE {lit(r'^\d{2}:\d{2}$')} THEN try_to_timestamp({t}, 'HH:mm') END, {parse_timestamp_sql(x)})"
-    )
-    return f"date_format({ts}, 'HH:mm:ss')"
+    tries = [f"CASE WHEN {t} RLIKE {lit(rx)} THEN try_to_timestamp({t}, {lit(fmt)}) END" for fmt, rx in TIME_LAYOUTS.items()]
+    return f"date_format(coalesce({', '.join(tries)}), 'HH:mm:ss')"
 
 
 def parse_int_sql(x: str, type_name: str = "int") -> str:
@@ -86,7 +91,7 @@ def parse_timestamp(c: str) -> Column:
 
 
 def parse_time(c: str) -> Column:
-    """A time of day as 'HH:mm:ss' text, from a bare time or a full timestamp; NULL otherwise."""
+    """A time of day as 'HH:mm:ss' text, alone or after a yyyy-MM-dd date; NULL otherwise."""
     return expr(parse_time_sql(sql(c)))
 
 

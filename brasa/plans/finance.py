@@ -243,14 +243,15 @@ def publish_checked_products(calendar: DataFrame, movements: DataFrame, statemen
 class FinanceRun:
     results: list[PublishResult]
     statement_path: str
+    statement: DataFrame
 
 
 def cash_statement_refresh(raw: DataFrame, lake: Lake, run_ts: dt.datetime) -> FinanceRun:
     """Whole finance job: land, clean, build, check and publish; the statement reads this run's movements.
 
     Each gold table is written only after its contract passes; a failing table keeps its previous
-    version and is reported, and the others still run.  The statement is built only from a movement
-    table that passed in this run.
+    version and is reported, and the others still run.  The statement is published only from a movement
+    table that passed in this run; the run's own statement is returned either way, with `publicado`.
     """
     spark = raw.sparkSession
     replace_table(raw, lake.path("bronze", "fin_cash_flow"))
@@ -267,14 +268,15 @@ def cash_statement_refresh(raw: DataFrame, lake: Lake, run_ts: dt.datetime) -> F
             results.append(PublishResult(contract.product, 0, False, error=str(exc)))
     movements_ok = next(r for r in results if r.product == MOVEMENTS_CONTRACT.product).published
     statement_path = lake.path("gold", STATEMENT_CONTRACT.product)
+    statement = income_statement(cash_movements(silver))
     if movements_ok:
-        movements = read_current(spark, lake.path("gold", MOVEMENTS_CONTRACT.product))
-        results.append(gated_publish(income_statement(movements), STATEMENT_CONTRACT, statement_path))
+        statement = income_statement(read_current(spark, lake.path("gold", MOVEMENTS_CONTRACT.product)))
+        results.append(gated_publish(statement, STATEMENT_CONTRACT, statement_path))
     else:
         results.append(PublishResult(STATEMENT_CONTRACT.product, 0, False, error="movements did not publish"))
     for r in results:
         log.info("%s: rows=%s published=%s failures=%s error=%s", r.product, r.rows, r.published, r.failures, r.error)
-    return FinanceRun(results, statement_path)
+    return FinanceRun(results, statement_path, statement.withColumn("publicado", F.lit(results[-1].published)))
 
 
 def contract_sla(statement: DataFrame, silver: DataFrame, now: dt.datetime) -> DataFrame:

@@ -235,7 +235,7 @@ def dim_candidate(valid_candidate: DataFrame) -> DataFrame:
         F.col("id").alias("candidato_id"),
         "nome",
         mask_email("email").alias("email_mascarado"),
-        mask_middle("telefone", 2, 2, 5).alias("telefone_mascarado"),
+        F.coalesce(mask_middle("telefone", 2, 2, 3), F.lit("***")).alias("telefone_mascarado"),
         "data_cadastro",
     )
 
@@ -351,7 +351,7 @@ def training_compliance(valid_attendance: DataFrame, context: DataFrame, valid_c
         F.count_if(F.col("status") == "concluido").alias("qtd_concluidos"),
         F.count_if(F.col("flag_treinamento_vencido")).alias("qtd_vencidos"),
         F.count_if(F.col("status") == "pendente").alias("qtd_pendentes"),
-        F.avg("nota").cast("double").alias("nota_media"),
+        F.avg(F.col("nota").cast("double")).alias("nota_media"),
     )
 
 

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brasa import entrypoints as jobs
 from brasa.operators.validate import REASON_COLUMN
-from brasa.plans import finance_documents, marketing, people_gold
+from brasa.plans import finance_documents, marketing, people_gold, reports
 from brasa.plans import people_events as events
 from brasa.plans.people_silver import valid_rows
+from brasa.session import configure
 from brasa.sources.lake import lake_for
 from brasa.sources.tables import read_table
 
@@ -20,6 +21,8 @@ from brasa.sources.tables import read_table
 RECORD_COLUMNS = {
     "crm_social_post": "id id_campanha plataforma tipo_conteudo descricao url_midia data_publicacao curtidas comentarios compartilhamentos alcance",
     "crm_segment": "id nome descricao criterio",
+    "fin_supplier": "id nome_empresa cnpj tipo telefone email",
+    "fin_expense_category": "id nome tipo descricao",
     "fin_staff": "id nome cpf cargo salario_base data_admissao status",
     "fin_payroll": "id id_funcionario mes_referencia salario_bruto descontos bonus salario_liquido data_pagamento status",
     "fin_supply_purchase": "id id_fornecedor data_compra descricao quantidade unidade_medida valor_unitario valor_total data_vencimento status_pagamento",
@@ -35,12 +38,14 @@ RECORD_COLUMNS = {
     "hr_vacancy": "id titulo descricao requisitos data_abertura data_fechamento status quantidade_vagas tipo_vinculo salario_ofertado departamento_id turno_id",
     "hr_application": "id data_candidatura origem_candidatura status_candidatura etapa_atual observacao pretensao_salarial vaga_id candidato_id",
 }
+#: The table that holds each kind of record, by its prefix; small reference tables share one.
 _HOLDERS = {"crm": "base_record", "fin": "fin_record", "hr": "hr_record"}
+_BASE_KINDS = {"fin_supplier", "fin_expense_category"}
 
 
 def read_records(spark: SparkSession, source_dir: str, kind: str) -> DataFrame:
     """The records of one kind with their own columns."""
-    table = read_table(spark, source_dir, _HOLDERS[kind.split("_")[0]])
+    table = read_table(spark, source_dir, "base_record" if kind in _BASE_KINDS else _HOLDERS[kind.split("_")[0]])
     return table.where(table["registro"] == kind).select(*RECORD_COLUMNS[kind].split())
 
 
@@ -48,10 +53,15 @@ class PeopleEvents:
     """Validated people events, each checked against its parents' valid rows and built on first use."""
 
     def __init__(self, spark: SparkSession, source_dir: str, as_of: dt.date = jobs.REPORTING_AS_OF):
-        self.people = jobs.validated_people(spark, source_dir)
+        self.people_tables = lambda: jobs.validated_people(spark, source_dir)
         self.raw = lambda kind: read_records(spark, source_dir, kind)
         self.as_of = as_of
 
+    @cached_property
+    def people(self):
+        """The validated people tables that most events refer to."""
+        return self.people_tables()
+
     @cached_property
     def shift(self) -> DataFrame:
         return events.validate_shift(self.raw("hr_shift"))
@@ -191,10 +201,56 @@ def _written(spark: SparkSession, source_dir: str, tables: dict[str, DataFrame])
 
 
 def finance_documents_silver(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Clean staff, payroll, purchases, expenses, payables and receivables; rows written per table."""
-    kinds = ("staff", "payroll", "supply_purchase", "goods_purchase", "expense", "payable", "receivable")
+    """Clean suppliers, categories, staff, payroll, purchases, expenses, payables and receivables; rows written per table."""
+    kinds = ("supplier", "expense_category", "staff", "payroll", "supply_purchase", "goods_purchase", "expense", "payable", "receivable")
+    now = jobs.run_time()
+    return _written(spark, source_dir, {f"fin_{k}": _document(spark, source_dir, k, now) for k in kinds})
+
+
+def _document(spark: SparkSession, source_dir: str, kind: str, now: dt.datetime | None = None) -> DataFrame:
+    """One kind of finance documents, cleaned."""
+    configure(spark)
+    return getattr(finance_documents, f"silver_{kind}")(read_records(spark, source_dir, f"fin_{kind}"), now or jobs.run_time())
+
+
+def dim_supplier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Supplier dimension with digits-only company tax id and its validity."""
+    return finance_documents.dim_supplier(_document(spark, source_dir, "supplier").withColumnRenamed("id", "id_fornecedor"))
+
+
+def dim_expense_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expense category dimension with its statement group."""
+    return finance_documents.dim_expense_category(_document(spark, source_dir, "expense_category").withColumnRenamed("id", "id_categoria"))
+
+
+def cash_outlook_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected cash by due month from open receivables and payables."""
+    return reports.cash_outlook_monthly(_document(spark, source_dir, "payable"), _document(spark, source_dir, "receivable"))
+
+
+def supplier_spend_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly purchases from each supplier, split into supplies and goods."""
+    purchases = [_document(spark, source_dir, k) for k in ("supply_purchase", "goods_purchase")]
+    return reports.supplier_spend_monthly(*purchases, dim_supplier(spark, source_dir))
+
+
+def expense_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly expenses by category, statement group and means of payment."""
+    return reports.expense_monthly(_document(spark, source_dir, "expense"), dim_expense_category(spark, source_dir), finance_documents.UNCLASSIFIED_GROUP)
+
+
+def social_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Social media results by campaign and platform."""
+    configure(spark)
+    return reports.social_engagement(marketing.silver_social_post(read_records(spark, source_dir, "crm_social_post"), jobs.run_time()))
+
+
+def segment_response(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Members, leads, conversions and interactions of each customer segment."""
     now = jobs.run_time()
-    return _written(spark, source_dir, {f"fin_{k}": getattr(finance_documents, f"silver_{k}")(read_records(spark, source_dir, f"fin_{k}"), now) for k in kinds})
+    segments = marketing.silver_segment(read_records(spark, source_dir, "crm_segment"), now)
+    memberships = marketing.silver_customer_segment(read_table(spark, source_dir, "crm_customer_segment"), now)
+    return reports.segment_response(segments, memberships, jobs.leads_for_products(spark, source_dir), jobs.interactions_for_products(spark, source_dir))
 
 
 def segments_and_posts_silver(spark: SparkSession, source_dir: str) -> DataFrame:

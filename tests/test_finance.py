@@ -117,3 +117,6 @@ def test_refresh_publishes_then_keeps_previous_statement(spark, scratch):
     assert not by_product["income_statement"].published
     assert by_product["dim_cash_calendar"].published
     assert [tuple(r) for r in read_current(spark, rerun.statement_path).collect()] == first
+    assert [tuple(r) for r in run.statement.collect()] == [(*r, True) for r in first]
+    months = {r.ano_mes: r.publicado for r in rerun.statement.collect()}
+    assert months == {"2024-01": False, "2024-02": False}

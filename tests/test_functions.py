@@ -87,7 +87,16 @@ def test_parse_timestamp(spark, value, expected):
     assert one(spark, value, parse_timestamp("v")) == expected
 
 
-@pytest.mark.parametrize("value,expected", [("08:30", "08:30:00"), ("1970-01-01 08:30:00", "08:30:00"), ("late", None)])
+@pytest.mark.parametrize("value,expected", [
+        ("08:30", "08:30:00"),
+        ("1970-01-01 08:30:00", "08:30:00"),
+        ("2024-01-02 08:00", "08:00:00"),
+        ("2024-01-02T08:00:00", None),
+        ("2024-01-02 08:00:00.000", None),
+        ("2024-02-31 08:00", None),
+        ("25:00", None),
+        ("late", None),
+    ])
 def test_parse_time(spark, value, expected):
     assert one(spark, value, parse_time("v")) == expected
 

@@ -64,7 +64,7 @@ def test_event_chain(spark):
     assert {r.motivo_erro for r in apps.collect()} == {"candidatura duplicada por vaga e candidato"}
 
     dim = pe.dim_candidate(candidates.drop("motivo_erro")).first()
-    assert (dim.email_mascarado, dim.telefone_mascarado) == ("li***@x.test", "11*****77")
+    assert (dim.email_mascarado, dim.telefone_mascarado) == ("li***@x.test", "11***77")
     valid_apps = apps.drop("motivo_erro")
     funnel = {r.status_candidatura: (r.qtd_candidaturas, r.qtd_contratadas, r.taxa_contratacao) for r in pe.recruitment_funnel(valid_apps, vacancies.drop("motivo_erro"), departments).collect()}
     assert funnel == {"contratada": (1, 1, 1.0), "em_analise": (1, 0, 0.0)}

@@ -11,7 +11,7 @@ goes through an exact intersection of the sorted shingles.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,9 @@ from brasa.operators.staging import materialize
 #: Rounds in which each document tries the head of one of its groups, before groups are searched whole.
 STAR_ROUNDS = 2
 #: Documents on either side of a tile when a group is searched whole.
-TILE_ROWS = 256
+TILE_ROWS = 512
+#: Open pairs for each document of a tile from which on the tile is searched with all shingles.
+DENSE_TILE = 8
 
 
 def shingle_sets(text: pa.Array, size: int) -> list[np.ndarray]:
@@ -131,56 +133,64 @@ def _overlap(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * both >= percent * (len(a) + len(b) - both)
 
 
-def _tile_links(tile: dict[str, np.ndarray], shingles: list[bytes], percent: int) -> np.ndarray:
-    """Links between a tile's sides that connect all of its similar documents, as rows of two ids.
+def _open_pairs(tile: dict[str, np.ndarray], maps: list[np.ndarray], percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of the pairs between a tile's sides that bit counts can't rule out and `component` doesn't connect.
 
-    Pairs that bit counts can't rule out are tried from the closest on, unless what is connected already joins them.
+    They come in portions, the closest first; what the caller connects meanwhile is left out of later ones.
     """
-    sets = [np.frombuffer(s, np.uint64) for s in shingles]
-    maps = [bitmap(s) for s in sets]
     words = min(map(len, maps))
-    maps = np.stack([folded(m, words) for m in maps])
-    _, component = np.unique(tile["component"], return_inverse=True)
-    ids, sizes, side = tile["id"], tile["size"].astype(np.int64), tile["side"]
+    bits = np.stack([folded(m, words) for m in maps])
+    sizes, component, side = tile["size"].astype(np.int64), tile["component"], tile["side"]
     left, right = np.flatnonzero(side <= 1), np.flatnonzero(side >= 1)
     step = max(1, 2_000_000 // max(1, len(right) * words))
-    links = []
     for a in range(0, len(left), step):
         rows = left[a : a + step]
-        differing = np.bitwise_count(maps[rows][:, None, :] ^ maps[right][None, :, :]).sum(axis=2, dtype=np.int64)
-        open_ = (component[rows][:, None] != component[right][None, :]) & _may_link(sizes[rows][:, None] + sizes[right][None, :], differing, percent)
-        i, j = np.nonzero(open_)
+        differing = np.bitwise_count(bits[rows][:, None, :] ^ bits[right][None, :, :]).sum(axis=2, dtype=np.int64)
+        i, j = np.nonzero((component[rows][:, None] != component[right][None, :]) & _may_link(sizes[rows][:, None] + sizes[right][None, :], differing, percent))
         closest = np.argsort(differing[i, j], kind="stable")
-        for x, y in zip(rows[i[closest]].tolist(), right[j[closest]].tolist(), strict=True):
+        yield rows[i[closest]], right[j[closest]]
+
+
+def _tile_pairs(tile: dict[str, np.ndarray], bits: list[bytes], percent: int) -> np.ndarray | None:
+    """Ids of a tile's open pairs in rows of two; None if there are many more than documents."""
+    found = [np.empty((0, 2), np.int64)]
+    for x, y in _open_pairs(tile, [np.frombuffer(b, np.uint64) for b in bits], percent):
+        found.append(np.stack([tile["id"][x], tile["id"][y]], axis=1))
+        if sum(map(len, found)) > 2 * DENSE_TILE * len(bits):
+            return None
+    pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
+    return pairs if len(pairs) <= DENSE_TILE * len(bits) else None
+
+
+def _tile_links(tile: dict[str, np.ndarray], shingles: list[bytes], percent: int) -> np.ndarray:
+    """Links that connect all similar documents of a tile, as rows of two ids: fewer than it has documents."""
+    sets = [np.frombuffer(s, np.uint64) for s in shingles]
+    component = np.unique(tile["component"], return_inverse=True)[1]
+    links = []
+    for rows, others in _open_pairs(tile | {"component": component}, [bitmap(s) for s in sets], percent):
+        for x, y in zip(rows.tolist(), others.tolist(), strict=True):
             if component[x] != component[y] and _overlap(sets[x], sets[y], percent):
                 component[component == component[y]] = component[x]
                 links.append((x, y))
-    return ids[np.array(links, np.int64).reshape(-1, 2)]
+    return np.sort(tile["id"][np.array(links, np.int64).reshape(-1, 2)], axis=1)
 
 
-def _group_links(open_: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links (`a`, `b`) that connect all similar documents which share a key and aren't connected yet.
-
-    Groups are dealt into blocks of about TILE_ROWS; each pair of blocks is a tile of its own, which gives fewer
-    links than it has documents.
-    """
+def _by_tile(rows: DataFrame, column: str, search: Callable[[dict[str, np.ndarray], list[bytes], int], np.ndarray | None], percent: int) -> DataFrame:
+    """What `search` finds in each tile (`key`, `i`, `j`), as `a` and `b`; a row with null ids where it gives None."""
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
-            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array([s.tobytes() for s in shingle_sets(part.column("text"), size)], pa.binary())], names=["id", "shingles"])
+    def found(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        names = ("id", "size", "component", "side", "key", "i", "j")
+        columns = {c: rows.column(c).to_numpy() for c in names}
+        new = np.any([np.diff(columns[c]) != 0 for c in ("key", "i", "j")], axis=0)
+        cuts = [0, *(np.flatnonzero(new) + 1).tolist(), rows.num_rows]
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+            pairs = search({c: columns[c][a:b] for c in names[:4]}, rows.column(column).slice(a, b - a).to_pylist(), percent)
+            n = 1 if pairs is None else len(pairs)
+            ids = [pa.nulls(1, pa.int64())] * 2 if pairs is None else [pa.array(pairs[:, 0]), pa.array(pairs[:, 1])]
+            yield pa.RecordBatch.from_arrays([*ids, *(pa.array(np.repeat(columns[c][a], n)) for c in names[4:])], names=["a", "b", *names[4:]])
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
-
-        def links(rows: pa.Table) -> pa.RecordBatch:
-            names = ("id", "size", "component", "side", "key", "i", "j")
-            columns = {c: rows.column(c).to_numpy() for c in names}
-            new = np.any([np.diff(columns[c]) != 0 for c in ("key", "i", "j")], axis=0)
-            cuts = [0, *(np.flatnonzero(new) + 1).tolist(), rows.num_rows]
-            found = [_tile_links({c: columns[c][a:b] for c in names[:4]}, rows.column("shingles").slice(a, b - a).to_pylist(), percent) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-            pairs = np.sort(np.concatenate(found), axis=1)
-            return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
-
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -189,17 +199,40 @@ def _group_links(open_: DataFrame, texts: DataFrame, size: int, percent: int) ->
             last = [rows.column(c).to_numpy() for c in ("key", "i", "j")]
             done = int(np.flatnonzero(np.any([c != c[-1] for c in last], axis=0))[-1]) + 1 if any((c != c[-1]).any() for c in last) else 0
             if done:
-                yield links(rows.slice(0, done))
+                yield from found(rows.slice(0, done))
             held = rows.slice(done).to_batches()
         if held:
-            yield links(pa.Table.from_batches(held))
+            yield from found(pa.Table.from_batches(held))
+
+    return rows.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j").mapInArrow(run, "a long, b long, key long, i long, j long")
+
+
+def _group_links(open_: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (`a`, `b`) that connect all similar documents which share a key and aren't connected yet.
+
+    Groups are dealt into blocks of about TILE_ROWS; each pair of blocks is a tile of its own.  Bitmaps give a
+    tile's open pairs, whose texts are then compared.  Where that would be very many pairs, as among
+    thousands of near copies, the tile is searched again with all shingles at hand.
+    """
+
+    def signed(name: str, sign: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in slices(batches, "text"):
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array([sign(s).tobytes() for s in shingle_sets(part.column("text"), size)], pa.binary())], names=["id", name])
+
+        return texts.mapInArrow(run, f"id long, {name} binary")
 
     last = open_.groupBy("key").agg(F.floor((F.count("*") - 1) / TILE_ROWS).alias("last"))
     placed = open_.join(last, "key").withColumn("block", F.pmod(F.xxhash64("id"), F.col("last") + 1))
     tiled = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), "last")))
     tiled = tiled.select("key", "id", "size", "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), F.expr("case when block < other then 0 when block = other then 1 else 2 end").alias("side"))
-    signed = tiled.join(texts.mapInArrow(sign, "id long, shingles binary"), "id")
-    return signed.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j").mapInArrow(search, "a long, b long").distinct()
+    found = materialize(_by_tile(tiled.join(signed("bits", bitmap), "id"), "bits", _tile_pairs, percent))
+    links = _verified(found.where("a is not null").select("a", "b").distinct(), texts, size, percent)
+    dense = found.where("a is null").select("key", "i", "j")
+    if dense.isEmpty():
+        return links
+    sets = tiled.join(dense, ["key", "i", "j"], "left_semi").join(signed("shingles", lambda s: s), "id")
+    return links.unionByName(_by_tile(sets, "shingles", _tile_links, percent).select("a", "b").distinct())
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:

@@ -11,7 +11,7 @@ goes through an exact intersection of the sorted shingles.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +27,8 @@ from brasa.operators.staging import materialize
 STAR_ROUNDS = 2
 #: Documents on either side of a tile when a group is searched whole.
 TILE_ROWS = 512
-#: Open pairs for each document of a tile from which on the tile is searched with all shingles.
-DENSE_TILE = 8
+#: Open pairs for each document of a tile from which on only the closest are tried first.
+MANY_PAIRS = 4
 
 
 def shingle_sets(text: pa.Array, size: int) -> list[np.ndarray]:
@@ -124,73 +124,66 @@ def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     words = min(map(len, maps))
     if not _may_link(total, int(np.bitwise_count(folded(maps[0], words) ^ folded(maps[1], words)).sum()), percent):
         return False
-    return _overlap(a, b, percent)
-
-
-def _overlap(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    """As `_similar`, by the exact intersection alone."""
     both = len(np.intersect1d(a, b, assume_unique=True))
-    return 100 * both >= percent * (len(a) + len(b) - both)
+    return 100 * both >= percent * (total - both)
 
 
-def _open_pairs(tile: dict[str, np.ndarray], maps: list[np.ndarray], percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Places of the pairs between a tile's sides that bit counts can't rule out and `component` doesn't connect.
+def _open_pairs(tile: dict[str, np.ndarray], bits: list[bytes], percent: int, every: bool) -> tuple[np.ndarray, bool]:
+    """Pairs between a tile's sides that bit counts can't rule out and nothing connects yet, as rows of two ids.
 
-    They come in portions, the closest first; what the caller connects meanwhile is left out of later ones.
+    Of very many pairs, only the closest that would connect all documents are given, unless `every` is set; the
+    second value tells whether any were left out.
     """
+    maps = [np.frombuffer(b, np.uint64) for b in bits]
     words = min(map(len, maps))
-    bits = np.stack([folded(m, words) for m in maps])
-    sizes, component, side = tile["size"].astype(np.int64), tile["component"], tile["side"]
+    maps = np.stack([folded(m, words) for m in maps])
+    component = np.unique(tile["component"], return_inverse=True)[1]
+    ids, sizes, side = tile["id"], tile["size"].astype(np.int64), tile["side"]
     left, right = np.flatnonzero(side <= 1), np.flatnonzero(side >= 1)
     step = max(1, 2_000_000 // max(1, len(right) * words))
+    found = [np.empty((0, 3), np.int64)]
     for a in range(0, len(left), step):
         rows = left[a : a + step]
-        differing = np.bitwise_count(bits[rows][:, None, :] ^ bits[right][None, :, :]).sum(axis=2, dtype=np.int64)
+        differing = np.bitwise_count(maps[rows][:, None, :] ^ maps[right][None, :, :]).sum(axis=2, dtype=np.int64)
         i, j = np.nonzero((component[rows][:, None] != component[right][None, :]) & _may_link(sizes[rows][:, None] + sizes[right][None, :], differing, percent))
-        closest = np.argsort(differing[i, j], kind="stable")
-        yield rows[i[closest]], right[j[closest]]
-
+        found.append(np.stack([differing[i, j], rows[i], right[j]], axis=1))
+    pairs = np.concatenate(found)
+    many = not every and len(pairs) > MANY_PAIRS * len(bits)
+    if many:
+        kept = []
+        for k, (_, x, y) in enumerate(pairs := pairs[np.argsort(pairs[:, 0], kind="stable")]):
+            if component[x] != component[y]:
+                component[component == component[y]] = component[x]
+                kept.append(k)
+        pairs = pairs[kept]
+    return np.unique(np.sort(ids[pairs[:, 1:]], axis=1), axis=0), many
 
-def _tile_pairs(tile: dict[str, np.ndarray], bits: list[bytes], percent: int) -> np.ndarray | None:
-    """Ids of a tile's open pairs in rows of two; None if there are many more than documents."""
-    found = [np.empty((0, 2), np.int64)]
-    for x, y in _open_pairs(tile, [np.frombuffer(b, np.uint64) for b in bits], percent):
-        found.append(np.stack([tile["id"][x], tile["id"][y]], axis=1))
-        if sum(map(len, found)) > 2 * DENSE_TILE * len(bits):
-            return None
-    pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
-    return pairs if len(pairs) <= DENSE_TILE * len(bits) else None
 
+def _group_pairs(open_: DataFrame, texts: DataFrame, size: int, percent: int, every: bool) -> DataFrame:
+    """Pairs (`a`, `b`) of documents that share a key, may be similar and aren't connected yet.
 
-def _tile_links(tile: dict[str, np.ndarray], shingles: list[bytes], percent: int) -> np.ndarray:
-    """Links that connect all similar documents of a tile, as rows of two ids: fewer than it has documents."""
-    sets = [np.frombuffer(s, np.uint64) for s in shingles]
-    component = np.unique(tile["component"], return_inverse=True)[1]
-    links = []
-    for rows, others in _open_pairs(tile | {"component": component}, [bitmap(s) for s in sets], percent):
-        for x, y in zip(rows.tolist(), others.tolist(), strict=True):
-            if component[x] != component[y] and _overlap(sets[x], sets[y], percent):
-                component[component == component[y]] = component[x]
-                links.append((x, y))
-    return np.sort(tile["id"][np.array(links, np.int64).reshape(-1, 2)], axis=1)
+    Groups are dealt into blocks of about TILE_ROWS; each pair of blocks is a tile of its own.  `more` tells that
+    a tile has further pairs.
+    """
 
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array([bitmap(s).tobytes() for s in shingle_sets(part.column("text"), size)], pa.binary())], names=["id", "bits"])
 
-def _by_tile(rows: DataFrame, column: str, search: Callable[[dict[str, np.ndarray], list[bytes], int], np.ndarray | None], percent: int) -> DataFrame:
-    """What `search` finds in each tile (`key`, `i`, `j`), as `a` and `b`; a row with null ids where it gives None."""
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
 
-    def found(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        names = ("id", "size", "component", "side", "key", "i", "j")
-        columns = {c: rows.column(c).to_numpy() for c in names}
-        new = np.any([np.diff(columns[c]) != 0 for c in ("key", "i", "j")], axis=0)
-        cuts = [0, *(np.flatnonzero(new) + 1).tolist(), rows.num_rows]
-        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-            pairs = search({c: columns[c][a:b] for c in names[:4]}, rows.column(column).slice(a, b - a).to_pylist(), percent)
-            n = 1 if pairs is None else len(pairs)
-            ids = [pa.nulls(1, pa.int64())] * 2 if pairs is None else [pa.array(pairs[:, 0]), pa.array(pairs[:, 1])]
-            yield pa.RecordBatch.from_arrays([*ids, *(pa.array(np.repeat(columns[c][a], n)) for c in names[4:])], names=["a", "b", *names[4:]])
+        def found(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+            names = ("id", "size", "component", "side", "key", "i", "j")
+            columns = {c: rows.column(c).to_numpy() for c in names}
+            new = np.any([np.diff(columns[c]) != 0 for c in ("key", "i", "j")], axis=0)
+            cuts = [0, *(np.flatnonzero(new) + 1).tolist(), rows.num_rows]
+            tiles = [_open_pairs({c: columns[c][a:b] for c in names[:4]}, rows.column("bits").slice(a, b - a).to_pylist(), percent, every) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+            pairs = np.concatenate([np.column_stack([p, np.full(len(p), more)]) for p, more in tiles])
+            if len(pairs):
+                pairs = np.unique(pairs, axis=0)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.array(pairs[:, 2] > 0)], names=["a", "b", "more"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -204,35 +197,13 @@ def _by_tile(rows: DataFrame, column: str, search: Callable[[dict[str, np.ndarra
         if held:
             yield from found(pa.Table.from_batches(held))
 
-    return rows.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j").mapInArrow(run, "a long, b long, key long, i long, j long")
-
-
-def _group_links(open_: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links (`a`, `b`) that connect all similar documents which share a key and aren't connected yet.
-
-    Groups are dealt into blocks of about TILE_ROWS; each pair of blocks is a tile of its own.  Bitmaps give a
-    tile's open pairs, whose texts are then compared.  Where that would be very many pairs, as among
-    thousands of near copies, the tile is searched again with all shingles at hand.
-    """
-
-    def signed(name: str, sign: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part in slices(batches, "text"):
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array([sign(s).tobytes() for s in shingle_sets(part.column("text"), size)], pa.binary())], names=["id", name])
-
-        return texts.mapInArrow(run, f"id long, {name} binary")
-
     last = open_.groupBy("key").agg(F.floor((F.count("*") - 1) / TILE_ROWS).alias("last"))
     placed = open_.join(last, "key").withColumn("block", F.pmod(F.xxhash64("id"), F.col("last") + 1))
     tiled = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), "last")))
     tiled = tiled.select("key", "id", "size", "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), F.expr("case when block < other then 0 when block = other then 1 else 2 end").alias("side"))
-    found = materialize(_by_tile(tiled.join(signed("bits", bitmap), "id"), "bits", _tile_pairs, percent))
-    links = _verified(found.where("a is not null").select("a", "b").distinct(), texts, size, percent)
-    dense = found.where("a is null").select("key", "i", "j")
-    if dense.isEmpty():
-        return links
-    sets = tiled.join(dense, ["key", "i", "j"], "left_semi").join(signed("shingles", lambda s: s), "id")
-    return links.unionByName(_by_tile(sets, "shingles", _tile_links, percent).select("a", "b").distinct())
+    signed = tiled.join(texts.mapInArrow(sign, "id long, bits binary"), "id")
+    found = signed.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j").mapInArrow(search, "a long, b long, more boolean")
+    return found.groupBy("a", "b").agg(F.max("more").alias("more"))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -251,37 +222,43 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
     return right.join(left, "a").select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
 
 
+def _still_open(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The members of groups that the links don't connect as a whole, with the component of each."""
+    labelled = members.join(connected_components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    divided = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return materialize(labelled.join(divided, "key", "left_semi"))
+
+
 def _join_groups(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Links that connect all similar documents which share a key.
 
-    In each round every document tries the group head it shares most keys with (three at least), unless
-    they are connected already.  Groups that are connected as a whole are done; after some rounds the others
-    are searched whole.
+    In each of the first rounds every document tries the group head it shares most keys with (three at least),
+    unless they are connected already.  Groups that are connected as a whole are done.  The others are searched
+    for open pairs: where there are very many, the closest first, until those connect nothing more.
     """
-    spark = members.sparkSession
-    links = spark.createDataFrame([], "a long, b long")
+    links = members.sparkSession.createDataFrame([], "a long, b long")
     open_ = members.withColumn("component", F.col("id"))
-    for round_ in range(STAR_ROUNDS + 1):
-        if round_ < STAR_ROUNDS:
-            order = F.xxhash64("id", F.lit(round_)) if round_ else F.col("id")
-            heads = open_.groupBy("key").agg(F.min(F.struct(order.alias("order"), "id", "component")).alias("head"))
-            tried = open_.join(heads, "key").where("head.component <> component").groupBy("id", F.col("head.id").alias("head")).agg(F.sum("keys").alias("n")).where("n > 2")
-            pairs = tried.groupBy("id").agg(F.max_by("head", F.struct("n", "head")).alias("a")).select("a", F.col("id").alias("b"))
-            found = materialize(_verified(pairs, texts, size, percent))
-        else:
-            found = materialize(_group_links(open_, texts, size, percent))
-        if round_ and found.isEmpty():
-            continue
+    for round_ in range(STAR_ROUNDS):
+        order = F.xxhash64("id", F.lit(round_)) if round_ else F.col("id")
+        heads = open_.groupBy("key").agg(F.min(F.struct(order.alias("order"), "id", "component")).alias("head"))
+        tried = open_.join(heads, "key").where("head.component <> component").groupBy("id", F.col("head.id").alias("head")).agg(F.sum("keys").alias("n")).where("n > 2")
+        pairs = tried.groupBy("id").agg(F.max_by("head", F.struct("n", "head")).alias("a")).select("a", F.col("id").alias("b"))
+        found = materialize(_verified(pairs, texts, size, percent))
+        if not round_ or not found.isEmpty():
+            links = links.unionByName(found)
+            open_ = _still_open(members, links)
+            if open_.isEmpty():
+                return links
+    every = False
+    while True:
+        pairs = materialize(_group_pairs(open_, texts, size, percent, every))
+        found = materialize(_verified(pairs.select("a", "b"), texts, size, percent))
         links = links.unionByName(found)
-        if round_ == STAR_ROUNDS:
-            break
-        components = connected_components(links)
-        labelled = members.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        divided = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        open_ = materialize(labelled.join(divided, "key", "left_semi"))
-        if open_.isEmpty():
-            break
-    return links
+        if pairs.where("more").isEmpty():
+            return links
+        every = found.isEmpty()
+        if not every:
+            open_ = _still_open(members, links)
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:

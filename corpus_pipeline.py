@@ -22,6 +22,9 @@ from brasa.llm.selection import with_keys
 from brasa.sources.lake import shared_dir
 from brasa.sources.tables import read_table
 
+#: Shorter benchmark items are everyday phrases, which clean documents hold by chance.
+LEAK_WORDS = 8
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Set `lang` to the predicted language; documents without any recognisable language go."""
@@ -41,8 +44,9 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Remove documents that hold a benchmark item."""
-    leaks = find_leaks(docs, read_table(spark, source_dir, "benchmark"))
+    """Remove documents that hold a benchmark item of at least LEAK_WORDS words."""
+    items = read_table(spark, source_dir, "benchmark").where(F.regexp_count("text", F.lit(r"\S+")) >= LEAK_WORDS)
+    leaks = find_leaks(docs, items)
     return with_keys(docs, leaks.select("doc_id"), "doc_id", keep=False).select(docs.columns)
 
 

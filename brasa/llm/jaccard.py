@@ -162,8 +162,8 @@ def _open_pairs(tile: dict[str, np.ndarray], bits: list[bytes], percent: int, ev
 def _group_pairs(open_: DataFrame, texts: DataFrame, size: int, percent: int, every: bool) -> DataFrame:
     """Pairs (`a`, `b`) of documents that share a key, may be similar and aren't connected yet.
 
-    Groups are dealt into blocks of about TILE_ROWS; each pair of blocks is a tile of its own.  `more` tells that
-    a tile has further pairs.
+    Groups are dealt into blocks of about TILE_ROWS; each pair of blocks that may hold open pairs is a tile of its
+    own.  `more` tells that a tile has further pairs.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,9 +197,12 @@ def _group_pairs(open_: DataFrame, texts: DataFrame, size: int, percent: int, ev
         if held:
             yield from found(pa.Table.from_batches(held))
 
-    last = open_.groupBy("key").agg(F.floor((F.count("*") - 1) / TILE_ROWS).alias("last"))
-    placed = open_.join(last, "key").withColumn("block", F.pmod(F.xxhash64("id"), F.col("last") + 1))
-    tiled = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), "last")))
+    # Pairs inside a group's largest component are connected, so its blocks only meet those of the rest.
+    parts = open_.groupBy("key", "component").agg(F.count("*").alias("n"))
+    plan = parts.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("top"), F.max("n").alias("most"), F.sum("n").alias("all"))
+    blocks = plan.select("key", "top", F.expr(f"(all - most + {TILE_ROWS - 1}) div {TILE_ROWS}").alias("rest"), F.expr(f"(most + {TILE_ROWS - 1}) div {TILE_ROWS}").alias("large")).where("rest > 0")
+    placed = open_.join(blocks, "key").withColumn("block", F.expr("if(component = top, rest + pmod(xxhash64(id), large), pmod(xxhash64(id), rest))"))
+    tiled = placed.withColumn("other", F.explode(F.expr("sequence(0L, if(component = top, rest, rest + large) - 1)")))
     tiled = tiled.select("key", "id", "size", "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), F.expr("case when block < other then 0 when block = other then 1 else 2 end").alias("side"))
     signed = tiled.join(texts.mapInArrow(sign, "id long, bits binary"), "id")
     found = signed.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j").mapInArrow(search, "a long, b long, more boolean")

@@ -119,6 +119,13 @@ def campaign_roi_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.campaign_roi_monthly(*silver, interactions_for_products(spark, source_dir), leads)
 
 
+def campaign_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Converted leads credited to campaigns by first, last and all contacts."""
+    _session(spark)
+    leads = marketing.silver_lead(read_table(spark, source_dir, "crm_lead"), run_time(), ["id_lead", "status", "data_conversao"])
+    return reports.campaign_attribution(leads, interactions_for_products(spark, source_dir))
+
+
 def contract_sla(spark: SparkSession, source_dir: str, now: dt.datetime | None = None) -> DataFrame:
     """Completeness and freshness warnings for the published finance products."""
     silver = _ledger_for_products(spark, source_dir)

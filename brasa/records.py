@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brasa import entrypoints as jobs
 from brasa.operators.validate import REASON_COLUMN
-from brasa.plans import finance_documents, marketing, people_gold, reports
+from brasa.plans import finance_documents, marketing, people_gold, people_reports, reports
 from brasa.plans import people_events as events
 from brasa.plans.people_silver import valid_rows
 from brasa.session import configure
@@ -265,3 +265,26 @@ def segments_and_posts_silver(spark: SparkSession, source_dir: str) -> DataFrame
             "crm_customer_segment": marketing.silver_customer_segment(read_table(spark, source_dir, "crm_customer_segment"), now),
         },
     )
+
+
+def employee_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Role, department and salary of each employee over time."""
+    return people_reports.employee_timeline(valid_rows(PeopleEvents(spark, source_dir).job_change))
+
+
+def mandatory_training_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mandatory trainings that active employees lack."""
+    e = PeopleEvents(spark, source_dir)
+    return people_reports.mandatory_training_gaps(e.people["colaborador"], valid_rows(e.course), valid_rows(e.attendance))
+
+
+def people_rule_breaches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid absences and job changes that break the rules on approvers and required columns."""
+    e = PeopleEvents(spark, source_dir)
+    return people_reports.people_rule_breaches(e.people["ausencia"], valid_rows(e.job_change), e.people["colaborador"])
+
+
+def training_recruitment_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly trainings, applications and hires."""
+    e = PeopleEvents(spark, source_dir)
+    return people_reports.training_recruitment_monthly(valid_rows(e.attendance), valid_rows(e.application))

@@ -48,6 +48,21 @@ def test_fk_flag_keeps_row_count_and_null_is_false(spark):
     assert out == {1: True, 2: False, 3: False, 4: True}
 
 
+def test_fk_flag_spreads_null_keys(spark):
+    child = spark.range(4000).selectExpr("id", "if(id % 10 = 0, id, null) as fk")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        joined = fk_flag(child, "fk", spark.range(100), "id", "ok").select("ok", F.spark_partition_id().alias("p"))
+        parts = joined.groupBy("p").agg(F.count("*").alias("n"), F.count_if("ok").alias("found")).collect()
+        assert sum(r.n for r in parts) == 4000 and max(r.n for r in parts) < 1000 and sum(r.found for r in parts) == 10
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_enum_check_never_null(spark):
     df = spark.createDataFrame([("a",), ("z",), (None,)], "v string")
     assert [r[0] for r in df.select(enum_check(F.col("v"), ["a"])).collect()] == [True, False, False]

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from brasa.llm.arrays import lower_ascii, mix, slices, span_hashes, utf8, words
 from brasa.llm.components import connected_components
-from brasa.llm.selection import BROADCAST_KEYS, with_keys
+from brasa.llm.selection import BROADCAST_KEYS, keep_keys, with_keys
 from brasa.operators.staging import materialize
 
 #: Rounds in which each document tries the head of one of its groups, before groups are searched whole.
@@ -211,9 +211,11 @@ def _group_pairs(open_: DataFrame, texts: DataFrame, size: int, percent: int, ev
 
 def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (`a`, `b`) whose texts are similar.  Only texts in a pair are shuffled."""
-    pairs = materialize(pairs)
+    pairs, rows = keep_keys(pairs)
+    if not rows:
+        return pairs
     left = with_keys(texts, pairs.select("a"), "id").toDF("a", "text_a")
-    right = texts.toDF("b", "text_b").join(F.broadcast(pairs) if pairs.count() <= BROADCAST_KEYS else pairs, "b")
+    right = texts.toDF("b", "text_b").join(F.broadcast(pairs) if rows <= BROADCAST_KEYS else pairs, "b")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text_b"):
@@ -222,14 +224,14 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
             ok = [_similar(sets[i], b, percent) for i, b in zip(column.indices.to_pylist(), shingle_sets(part.column("text_b"), size), strict=True)]
             yield part.select(["a", "b"]).filter(pa.array(ok))
 
-    return right.join(left, "a").select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
+    return keep_keys(right.join(left, "a").select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long"))[0]
 
 
 def _still_open(members: DataFrame, links: DataFrame) -> DataFrame:
     """The members of groups that the links don't connect as a whole, with the component of each."""
     labelled = members.join(connected_components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
     divided = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    return materialize(labelled.join(divided, "key", "left_semi"))
+    return keep_keys(labelled.join(divided, "key", "left_semi"))[0]
 
 
 def _join_groups(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -246,7 +248,7 @@ def _join_groups(members: DataFrame, texts: DataFrame, size: int, percent: int)
         heads = open_.groupBy("key").agg(F.min(F.struct(order.alias("order"), "id", "component")).alias("head"))
         tried = open_.join(heads, "key").where("head.component <> component").groupBy("id", F.col("head.id").alias("head")).agg(F.sum("keys").alias("n")).where("n > 2")
         pairs = tried.groupBy("id").agg(F.max_by("head", F.struct("n", "head")).alias("a")).select("a", F.col("id").alias("b"))
-        found = materialize(_verified(pairs, texts, size, percent))
+        found = _verified(pairs, texts, size, percent)
         if not round_ or not found.isEmpty():
             links = links.unionByName(found)
             open_ = _still_open(members, links)
@@ -254,8 +256,8 @@ def _join_groups(members: DataFrame, texts: DataFrame, size: int, percent: int)
                 return links
     every = False
     while True:
-        pairs = materialize(_group_pairs(open_, texts, size, percent, every))
-        found = materialize(_verified(pairs.select("a", "b"), texts, size, percent))
+        pairs = keep_keys(_group_pairs(open_, texts, size, percent, every))[0]
+        found = _verified(pairs.select("a", "b"), texts, size, percent)
         links = links.unionByName(found)
         if pairs.where("more").isEmpty():
             return links
@@ -309,7 +311,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     # Of documents with equal sets, the first stands for all.
     firsts = sizes.where("size > 0").groupBy("size", "digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     copies = sizes.join(firsts, ["size", "digest"]).where("id <> first").select("id", "first").distinct()
-    members = materialize(shared.join(copies, "id", "left").groupBy("key", F.coalesce("first", "id").alias("id"), "size").agg(F.sum("keys").alias("keys")))
+    members = keep_keys(shared.join(copies, "id", "left").groupBy("key", F.coalesce("first", "id").alias("id"), "size").agg(F.sum("keys").alias("keys")))[0]
     texts = materialize(with_keys(source, members.select("id"), "id"))
     components = connected_components(_join_groups(members, texts, size, percent)).toDF("first", "component")
     placed = sizes.join(firsts, ["size", "digest"], "left").withColumn("first", F.coalesce("first", "id")).join(components, "first", "left")

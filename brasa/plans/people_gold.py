@@ -1,16 +1,15 @@
 """People star schema and indicators, built from the valid silver rows.
 
 Dimensions carry SHA-256 surrogate keys; facts are an absence fact and a monthly workforce snapshot
-(one row per employee and month employed).  Indicators aggregate the snapshot with map-side partial
-aggregation: the months are generated per employee inside the scan (no shuffle) and collapse to one
-row per group and partition before anything is exchanged.
+(one row per employee and month employed).  Headcount and cost need no such rows: they are running
+sums over the months in which employees come and go.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brasa.functions.calendar import date_parts, day_spine, month_expand
@@ -198,18 +197,54 @@ def _salary_mean(total: F.Column, count: F.Column) -> F.Column:
     return F.when(count > 0, total.cast("double") / count)
 
 
+def monthly_staff(employees: DataFrame, groups: list[str], as_of: dt.date) -> DataFrame:
+    """Employees of each group and month, from the hire month to the exit (or as-of) month, and their salaries.
+
+    An employee counts twice, however long employed: in the hire month, and negatively in the month after the
+    last one.  Running sums over these changes give the staff; months without a change repeat the one before.
+    """
+    first, last = "trunc(data_admissao, 'MM')", f"trunc(coalesce(data_desligamento, DATE'{as_of.isoformat()}'), 'MM')"
+    changes = employees.where(f"{first} <= {last}").select(
+        *groups, "salario_atual", F.expr(f"explode(map({first}, 1, add_months({last}, 1), -1))").alias("__month", "__sign")
+    )
+    net = changes.groupBy(*groups, "__month").agg(
+        F.sum("__sign").alias("headcount"),
+        F.expr("sum(if(__sign > 0, salario_atual, -salario_atual))").alias("__total"),
+        F.expr("sum(if(salario_atual is null, 0, __sign))").alias("__n"),
+    )
+    by_month = Window.partitionBy(*groups).orderBy("__month")
+    staff = net.select(
+        *groups, "__month", F.lead("__month").over(by_month).alias("__next"),
+        *[F.sum(c).over(by_month).alias(c) for c in ("headcount", "__total", "__n")],
+    ).where("headcount > 0")
+    return staff.select(
+        F.expr("explode(transform(sequence(__month, add_months(__next, -1), interval 1 month), m -> date_format(m, 'yyyy-MM')))").alias("ano_mes"),
+        *groups, "headcount", F.expr("if(__n > 0, __total, null)").alias("__total"), "__n",
+    )
+
+
+STAFF_GROUPS = ["nome_unidade", "nome_departamento", "nome_cargo"]
+
+
 def headcount_monthly(context: DataFrame, as_of: dt.date) -> DataFrame:
     """Employee-months by month, site, department, role and current status, with salary totals."""
-    return headcount_from_months(employee_months(context, as_of))
+    return _headcount(monthly_staff(context, [*STAFF_GROUPS, "status"], as_of))
 
 
 def headcount_from_months(months: DataFrame) -> DataFrame:
     """Headcount from employee-month rows carrying names, current status and the decimal salary."""
-    g = months.groupBy("ano_mes", "nome_unidade", "nome_departamento", "nome_cargo", "status").agg(
+    return _headcount(_counted_months(months, [*STAFF_GROUPS, "status"]))
+
+
+def _counted_months(months: DataFrame, groups: list[str]) -> DataFrame:
+    return months.groupBy("ano_mes", *groups).agg(
         F.count(F.lit(1)).alias("headcount"),
         F.sum("salario_atual").alias("__total"),
         F.count("salario_atual").alias("__n"),
     )
+
+
+def _headcount(g: DataFrame) -> DataFrame:
     return g.select(
         "ano_mes", "nome_unidade", "nome_departamento", "nome_cargo", "status", "headcount",
         F.col("__total").cast("double").alias("salario_total"),
@@ -219,16 +254,15 @@ def headcount_from_months(months: DataFrame) -> DataFrame:
 
 def personnel_cost(context: DataFrame, as_of: dt.date) -> DataFrame:
     """Estimated monthly cost by site, department and role: employee-months and current salaries."""
-    return cost_from_months(employee_months(context, as_of))
+    return _cost(monthly_staff(context, STAFF_GROUPS, as_of))
 
 
 def cost_from_months(months: DataFrame) -> DataFrame:
     """Personnel cost from employee-month rows carrying names and the decimal salary."""
-    g = months.groupBy("ano_mes", "nome_unidade", "nome_departamento", "nome_cargo").agg(
-        F.count(F.lit(1)).alias("headcount"),
-        F.sum("salario_atual").alias("__total"),
-        F.count("salario_atual").alias("__n"),
-    )
+    return _cost(_counted_months(months, STAFF_GROUPS))
+
+
+def _cost(g: DataFrame) -> DataFrame:
     return g.select(
         "ano_mes", "nome_unidade", "nome_departamento", "nome_cargo", "headcount",
         F.col("__total").cast("double").alias("salario_total_estimado"),

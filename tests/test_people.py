@@ -64,6 +64,27 @@ def test_workforce_months_and_flags(spark):
     assert fact.count() == 6
 
 
+def test_running_headcount_equals_counted_months(spark):
+    # Gaps between employees, same-month exits, hires after the as-of date, null salaries, names and dates.
+    d = dt.date
+    rows = [
+        (1, "A", "x", d(2024, 1, 31), d(2024, 3, 1), "10.10"), (2, "A", "x", d(2024, 3, 5), d(2024, 3, 6), None),
+        (3, "A", "x", d(2024, 8, 1), None, "0.01"), (4, "A", "y", d(2024, 2, 29), d(2024, 6, 30), None),
+        (5, None, "x", d(2023, 12, 31), d(2024, 2, 1), "7.00"), (6, None, "x", d(2024, 2, 1), d(2024, 4, 1), "7.00"),
+        (7, "A", "x", d(2025, 2, 1), None, "5.00"), (8, "A", "x", None, None, "5.00"), (9, "B", None, d(2024, 5, 2), d(2024, 4, 1), "5.00"),
+    ]
+    schema = "id long, nome_unidade string, status string, data_admissao date, data_desligamento date, salary string"
+    staff = spark.createDataFrame(rows, schema).selectExpr("*", "cast(salary as decimal(10,2)) salario_atual", "'d' nome_departamento", "'c' nome_cargo")
+    months = people_gold.employee_months(staff, d(2024, 12, 31))
+    for running, counted in (
+        (people_gold.headcount_monthly(staff, d(2024, 12, 31)), people_gold.headcount_from_months(months)),
+        (people_gold.personnel_cost(staff, d(2024, 12, 31)), people_gold.cost_from_months(months)),
+    ):
+        assert running.schema.simpleString() == counted.schema.simpleString()
+        found = sorted(map(str, running.collect()))
+        assert found == sorted(map(str, counted.collect())) and len(found) > 12
+
+
 def test_absence_counts_in_start_month(spark):
     absences = [(10, "ferias", "aprovada", None, None, "2024-01-20", "2024-01-10", "2024-01-30", "2024-02-02", 1, None)]
     raw = raw_tables(spark, [emp_row(1)], absences)

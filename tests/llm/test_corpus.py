@@ -230,6 +230,18 @@ def test_hard_wrapped_licence_notices(spark, width):
     assert found == [(i, 2, family) for i, family in enumerate(notices)]
 
 
+def test_variants_of_a_text_are_searched_in_few_groups(spark, monkeypatch):
+    rng = random.Random(31)
+    base = prose(rng, 300).split()
+    texts = [" ".join(w if rng.random() > 0.08 else f"{w}{i}" for w in base) for i in range(40)]
+    rows = []
+    search = jaccard._join_groups
+    monkeypatch.setattr(jaccard, "_join_groups", lambda members, *rest: rows.append(members.count()) or search(members, *rest))
+    assert near_duplicates(table(spark, texts), size=2, percent=50).select("component_id").distinct().count() == 1
+    # At most once with itself and with each text before it.
+    assert rows[0] <= len(texts) * (len(texts) + 1) / 2
+
+
 def test_site_boilerplate(spark):
     rows = [(i, f"menu\nown line {i}\n\n footer ", "xx", "a") for i in range(20)] + [(99, "copied\npage", "xx", "a")] * 9 + [(100, "menu\nother", "xx", "b"), (101, None, "xx", None)]
     found = {r["doc_id"]: (r["text"], r["lines_dropped"]) for r in drop_site_boilerplate(spark.createDataFrame(rows, DOCS)).collect()}

@@ -217,6 +217,12 @@ def test_licence_notices(spark):
     assert found == [(i, 1, family) for i, family in enumerate(notices)]
 
 
+def test_licences_are_learnt_from_all_texts(spark):
+    rng = random.Random(20)
+    texts = [f"{prose(rng, 8)}\n\n{prose(rng, 5)}\nReleased under the MIT License." for _ in range(1500)]
+    assert fit_licenses(table(spark, texts + ODD[:3]))["lines"] == 3000
+
+
 @pytest.mark.parametrize("width", [50, 72])
 def test_hard_wrapped_licence_notices(spark, width):
     notices = {

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from brasa.sources.csv_records import csv_records
 from brasa.sources.lake import Lake, current_version, new_version, read_current, replace_table
 
 log = logging.getLogger(__name__)
@@ -120,11 +121,13 @@ def list_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
 
 def read_csv_export(spark: SparkSession, path: str, load_ts: dt.datetime) -> DataFrame:
     """One header CSV as an all-text table: empty fields are '' (no NULL inference), plus its file
-    name, the load time and the layer."""
-    df = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
-    return df.na.fill("").select(
+    name, the load time and the layer.  The file is read in parallel."""
+    columns = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path).schema
+    records = csv_records(spark, path).where("not top").select(F.regexp_replace("record", r"\r\z", "").alias("record")).where("record <> ''")
+    fields = F.from_csv("record", ", ".join(f"`{c.replace('`', '``')}` string" for c in columns.names), CSV_OPTIONS)
+    return records.select(fields.alias("fields")).select("fields.*").na.fill("").select(
         "*",
-        F.col("_metadata.file_name").alias("arquivo_origem"),
+        F.lit(path.rsplit("/", 1)[-1]).alias("arquivo_origem"),
         F.lit(load_ts).cast("timestamp").alias("data_carga"),
         F.lit("bronze").alias("camada"),
     )

@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pytest
+
 from brasa.sources import landing
 from brasa.sources.lake import Lake
 
@@ -25,6 +27,23 @@ def test_csv_round_trip(spark, scratch):
     assert got == [("1", 'texto, com "aspas"', "", "07_tabela.csv"), ("2", "linha\nquebrada", "", "07_tabela.csv"), ("3", "", "z", "07_tabela.csv")]
 
 
+@pytest.mark.parametrize("block", [64, 1000, 1 << 27])
+def test_csv_files_are_read_in_blocks(spark, scratch, block):
+    # Made-up values with marks, line ends and empty lines in quoted fields, some longer than a block.
+    values = ["a", "", None, ' b "c", d', "e\nf", '"\n"', "\n\n", "g,\nh\r\ni", 'j""', "k\n" * 60, "é, ü", "x" * 90, '"']
+    rows = [(i, values[i % 13], values[i * 7 % 11]) for i in range(300)]
+    spark.createDataFrame(rows, "id bigint, a string, `b c` string").coalesce(1).write.options(**landing.CSV_OPTIONS).csv(f"{scratch}/in")
+    (path,) = landing.list_files(spark, f"{scratch}/in", ".csv")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", block)
+    try:
+        df = landing.read_csv_export(spark, path, dt.datetime(2024, 1, 1))
+        assert df.rdd.getNumPartitions() > 5 or block > 1000
+        assert sorted((int(r[0]), r[1], r[2]) for r in df.collect()) == [(i, a or "", b or "") for i, a, b in rows]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_raw_landing_and_footprint(spark, scratch):
     lake = Lake(f"{scratch}/lake")
     df = spark.createDataFrame([(i, f"v{i % 3}") for i in range(100)] + [(1, "v1")], "id bigint, v string")

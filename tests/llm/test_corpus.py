@@ -23,6 +23,7 @@ from brasa.llm.licenses import fit_licenses, scan_licenses
 from brasa.llm.packing import pack_lengths, pack_pieces, token_pieces
 from brasa.llm.passages import remove_repeated_passages
 from brasa.llm.quality import fit_quality, score_quality
+from brasa.llm.queries import unrepeated_documents
 from brasa.llm.tokens import count_tokens
 
 DOCS = "doc_id long, text string, lang string, source string"
@@ -113,6 +114,15 @@ def test_repeated_passages_equal_brute_force(spark):
         assert (found[i]["n_bytes"], found[i]["n_removed"], found[i]["n_spans"], found[i]["kept_sha256"]) == (len(d), sum(covered), spans, hashlib.sha256(kept).hexdigest())
 
 
+def test_unrepeated_documents_hold_the_remaining_text(spark, scratch):
+    rng = random.Random(23)
+    shared, other = prose(rng, 80), prose(rng, 80)
+    # The last byte of "é" and "©" is the same, so it goes with the shared passage.
+    table(spark, ["Before. " + shared, "Café" + shared + " After.", "©" + shared, other, None]).write.parquet(f"{scratch}/documents.parquet")
+    found = {r["doc_id"]: r["text"] for r in unrepeated_documents(spark, scratch).collect()}
+    assert found == {0: "Before. ", 1: "Caf\ufffd After.", 2: "\ufffd", 3: other, 4: ""}
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_tokens_equal_the_library(spark, name):
     from tokenizers import Tokenizer
